@@ -50,9 +50,9 @@ def reject_reason(line: Column) -> Column:
     """NULL for a valid line, else 'blank', 'field_count' or 'bad_number'."""
     text = without_cr(line)
     fields = F.split(text, ",", -1)
-    numbers_ok = whole_match(fields.getItem(3), INTEGER)
+    numbers_ok = whole_match(F.get(fields, 3), INTEGER)
     for i in range(4, 9):
-        numbers_ok = numbers_ok & whole_match(fields.getItem(i), DECIMAL)
+        numbers_ok = numbers_ok & whole_match(F.get(fields, i), DECIMAL)
     return (F.when(whole_match(text, r"[ \t]*"), F.lit("blank"))
             .when(F.size(fields) != 9, F.lit("field_count"))
             .when(~numbers_ok, F.lit("bad_number")))
@@ -63,7 +63,7 @@ def typed_fields(line: Column) -> list[Column]:
     fields = _fields(line)
     out = []
     for i, (name, kind) in enumerate(RECORD_FIELDS):
-        item = fields.getItem(i)
+        item = F.get(fields, i)
         out.append((item if kind == "string" else item.try_cast(kind)).alias(name))
     return out
 
