@@ -146,6 +146,12 @@ def orders_on_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return orders_placed_on(orders)
 
 
+ORDER_AGE_DAYS_SQL = """
+SELECT order_uid, CAST(current_date - CAST(order_time AS DATE) AS INTEGER) AS age_days
+FROM order_events
+"""
+
+
 def order_age_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days from each order's UTC date to today's UTC date (one date for the whole run)."""
     (orders,) = tables(spark, base_dir, "order_events")
@@ -344,6 +350,12 @@ def user_running_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- sorting and limits
 
+ORDERS_SORTED_SQL = """
+SELECT * FROM order_events
+ORDER BY user_name ASC NULLS FIRST, order_time DESC, order_uid ASC, ingest_time ASC
+"""
+
+
 def orders_sorted(spark: SparkSession, base_dir: str) -> DataFrame:
     """All orders by user (code-point order, NULL first), newest first within a user."""
     (orders,) = tables(spark, base_dir, "order_events")

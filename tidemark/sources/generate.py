@@ -7,8 +7,6 @@ the job scales with ``spark.range``.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,12 +25,12 @@ def pick(seed: int, column: str, row: Column, choices: list[str]) -> Column:
 
 
 def generate_orders(spark: SparkSession, n: int, *, seed: int, product_count: int,
-                    start: dt.datetime, span_ms: int, partitions: int | None = None) -> DataFrame:
+                    start_ms: int, span_ms: int, partitions: int | None = None) -> DataFrame:
     """``n`` order rows: ``order_uid`` 0..n-1, ``product_id`` in 1..product_count,
-    ``price`` 0.00..10000.00 and ``order_time`` in [start, start + span_ms) whole ms."""
+    ``price`` 0.00..10000.00 and ``order_time`` in [start_ms, start_ms + span_ms) as
+    epoch milliseconds."""
     ids = spark.range(0, n, 1, partitions) if partitions else spark.range(0, n)
     row = F.col("id")
-    start_ms = int(start.timestamp() * 1000)
     cents = uniform(seed, "price", row, 1_000_001)
     return ids.select(
         row.alias("order_uid"),
@@ -62,17 +60,17 @@ DEFAULT_AGENTS = [
 ]
 
 
-def generate_access_logs(spark: SparkSession, n: int, *, seed: int, latest: dt.datetime,
+def generate_access_logs(spark: SparkSession, n: int, *, seed: int, latest_us: int,
                          paths: list[str] | None = None, agents: list[str] | None = None,
                          partitions: int | None = None) -> DataFrame:
     """``n`` access-log rows from per-field rules: a public IPv4 client, '-' identity and
-    user, an agent from ``agents``, a time 5 to 15 s before ``latest`` in whole ms, a
+    user, an agent from ``agents``, a time 5 to 15 s before ``latest_us`` (epoch
+    microseconds) in whole ms, a
     request line of method, path and protocol, a status code and a size."""
     paths = paths or DEFAULT_PATHS
     agents = agents or DEFAULT_AGENTS
     ids = spark.range(0, n, 1, partitions) if partitions else spark.range(0, n)
     row = F.col("id")
-    latest_us = int(latest.timestamp()) * 1_000_000 + latest.microsecond
     lo_ms = -(-(latest_us - 15_000_000) // 1000)
     hi_ms = (latest_us - 5_000_000) // 1000
     first = F.element_at(F.array(*[F.lit(o) for o in PUBLIC_FIRST_OCTETS]),
