@@ -91,6 +91,20 @@ def order_grouping_sets(spark: SparkSession, base_dir: str) -> DataFrame:
     return product_user_grouping_sets(orders)
 
 
+ORDER_REDELIVERY_DEDUP_SQL = "SELECT DISTINCT * FROM order_events"
+
+
+def without_redeliveries(orders: DataFrame) -> DataFrame:
+    """Each order once: a repeated order number is a re-delivered copy of the same row."""
+    return orders.dropDuplicates(["order_uid"])
+
+
+def order_redelivery_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The order stream with re-delivered copies removed, for exact order counts."""
+    (orders,) = tables(spark, base_dir, "order_events")
+    return without_redeliveries(orders)
+
+
 DISTINCT_USER_PRODUCTS_SQL = "SELECT DISTINCT user_name, product_id FROM order_events"
 
 

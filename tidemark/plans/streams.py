@@ -201,6 +201,19 @@ def log_dedup_stream(spark: SparkSession, base_dir: str, folder: str | None = No
     return _run(spark, logs.dropDuplicates(logs.columns), "log_dedup_stream", folder)
 
 
+def redelivery_dedup_frame(orders: DataFrame, delay: str = "1 hour") -> DataFrame:
+    """Drop re-delivered orders (same order number) that arrive within ``delay`` of the
+    first copy, by arrival time. The state keeps an order number only until the
+    watermark passes its first arrival plus ``delay``, so it stays bounded."""
+    return orders.withWatermark("ingest_time", delay).dropDuplicatesWithinWatermark(["order_uid"])
+
+
+def order_redelivery_dedup_stream(spark: SparkSession, base_dir: str,
+                                  folder: str | None = None) -> DataFrame:
+    frame = redelivery_dedup_frame(_replay(spark, base_dir, "order_events"))
+    return _run(spark, frame, "order_redelivery_dedup_stream", folder)
+
+
 def word_count_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Running word counts without windows, updated every micro-batch.
 
@@ -268,3 +281,5 @@ COLLECTION_STREAM_ECHO_SQL = "SELECT line AS value FROM text_lines"
 LOG_DEDUP_STREAM_SQL = "SELECT DISTINCT * FROM server_logs"
 
 WORD_COUNT_STREAM_SQL = _text.WORD_COUNT_SQL
+
+ORDER_REDELIVERY_DEDUP_STREAM_SQL = _orders.ORDER_REDELIVERY_DEDUP_SQL
