@@ -48,19 +48,29 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+_LOCAL_FOLDERS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only a
-    local-mode session without one gets a fresh temporary folder, since there every
-    task runs on this machine; a cluster session without the setting is an error.
+    local-mode session without one gets a temporary folder of its own (kept for the
+    application and registered as its checkpoint folder), since there every task runs on
+    this machine; a cluster session without the setting is an error.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    if context.applicationId in _LOCAL_FOLDERS:
+        return _LOCAL_FOLDERS[context.applicationId]
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        folder = tempfile.mkdtemp(prefix="tidemark-")
-        spark.conf.set("spark.checkpoint.dir", folder)
+        app = context.applicationId
+        if app not in _LOCAL_FOLDERS:
+            _LOCAL_FOLDERS[app] = tempfile.mkdtemp(prefix="tidemark-")
+            context.setCheckpointDir(_LOCAL_FOLDERS[app])
+        folder = _LOCAL_FOLDERS[app]
     return folder.rstrip("/")
 
 
