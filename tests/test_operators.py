@@ -60,9 +60,10 @@ def test_rows_frame_matches_window(events):
     _same(got, want)
 
 
-def test_trailing_time_sums_match_range_window(events):
+@pytest.mark.parametrize("splits", [1, 3, 7])
+def test_trailing_time_sums_match_range_window(events, splits):
     got = ordered.trailing_time_sums(events, keys=["k"], time_col="ts", width="1 day", values=["v"],
-                                     rows_out="n")
+                                     rows_out="n", splits=splits)
     frame = (Window.partitionBy("k").orderBy(F.unix_micros("ts"))
              .rangeBetween(-86_400_000_000, 0))
     want = events.select("*", F.count(F.lit(1)).over(frame).alias("n"),
