@@ -6,6 +6,7 @@ increasing modification times and are read one per trigger.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import time
 
@@ -123,3 +124,32 @@ def test_echo_passes_every_line_unchanged(spark, scratch_dir, capfd):
                    f"{data}/text_lines.parquet")
     got = [r["value"] for r in streams.collection_stream_echo(spark, data, label="echo").collect()]
     assert sorted(got, key=repr) == sorted(lines, key=repr)
+
+
+def test_stream_in_three_batches_equals_batch(spark, small_dir, scratch_dir):
+    """Readings in stored (ascending) order, replayed as three files, give the batch hop
+    result for every window the final watermark has closed."""
+    from tidemark.operators.hop import hop_aggregate
+
+    table = pq.read_table(os.path.join(small_dir, "timed_values.parquet"))
+    src = f"{scratch_dir}/in"
+    os.makedirs(src)
+    third = -(-table.num_rows // 3)
+    for i in range(3):
+        path = f"{src}/part-{i}.parquet"
+        pq.write_table(table.slice(i * third, third), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    stream = spark.readStream.schema("t long, name string, v int").option("maxFilesPerTrigger", "1").parquet(src)
+    frame = streams.value_hop_frame(stream)
+    run_to_files(frame, sink=f"{scratch_dir}/out", checkpoint=f"{scratch_dir}/ck")
+    got = spark.read.schema(frame.schema).parquet(f"{scratch_dir}/out")
+
+    batch = spark.read.parquet(os.path.join(small_dir, "timed_values.parquet")).withColumn(
+        "event_time", F.timestamp_millis("t"))
+    final_wm = batch.agg(F.max("event_time")).first()[0] - dt.timedelta(milliseconds=1)
+    want = (hop_aggregate(batch, "event_time", slide="5 seconds", size="10 seconds", keys=[],
+                          aggs={"total": ("sum", "v")})
+            .where(F.col("window_end") <= F.lit(final_wm))
+            .select("window_start", "window_end", F.col("total").cast("long")))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    assert got.count() > 0
