@@ -51,10 +51,11 @@ def test_running_totals_match_window(events):
                                       F.sort_array(F.collect_list("running_v"))))
 
 
-def test_rows_frame_matches_window(events):
+@pytest.mark.parametrize("chunk", ["1 minute", "30 minutes", "1 day"])
+def test_rows_frame_matches_window(events, chunk):
     distinct = events.dropDuplicates()
     got = ordered.rows_frame_sums(distinct, keys=["k"], order=["ts", "id"], time_col="ts", value="v",
-                                  preceding=4, out="last5", chunk="30 minutes")
+                                  preceding=4, out="last5", chunk=chunk)
     frame = Window.partitionBy("k").orderBy("ts", "id").rowsBetween(-4, 0)
     want = distinct.select("*", F.sum("v").over(frame).alias("last5"))
     _same(got, want)
