@@ -17,9 +17,12 @@ def print_rows(df: DataFrame, label: str | None = None) -> None:
     Like a print sink on a cluster, each task writes its own rows to its own standard
     output; nothing is gathered on the driver.
     """
+    prefix = f"{label}> " if label else ""
+
+    # Self-contained, so executors need nothing of this package to run it.
     def emit(rows):
         for row in rows:
-            print(_format_row(row, label), flush=True)
+            print(prefix + ",".join("" if v is None else str(v) for v in row), flush=True)
 
     df.foreachPartition(emit)
 
