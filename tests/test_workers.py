@@ -26,4 +26,5 @@ def test_print_sink_runs_from_another_directory(tmp_path):
     done = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env,
                           capture_output=True, text=True, timeout=300)
     assert done.returncode == 0, done.stderr[-2000:]
-    assert "tag> a,1" in done.stdout and "tag> ,2" in done.stdout
+    printed = done.stdout + done.stderr  # executor output may reach either stream
+    assert "tag> a,1" in printed and "tag> ,2" in printed
