@@ -28,8 +28,8 @@ from tidemark.plans import text as _text
 from tidemark.session import run_dir, use_utc
 from tidemark.sources import score_feed
 from tidemark.sources.tables import stream_table
-from tidemark.streaming.runner import (changelog_writer, latest_per_key, run_for_each_batch,
-                                       run_to_files, run_to_table)
+from tidemark.streaming.runner import (changelog_writer, latest_per_key, prepare_changelog,
+                                       run_for_each_batch, run_to_files, run_to_table)
 
 
 def _replay(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -173,6 +173,7 @@ def collection_stream_echo(spark: SparkSession, base_dir: str, folder: str | Non
     keeping a copy per micro-batch (rewritten, not appended, if the batch is replayed)."""
     folder = folder or run_dir(spark, "collection_stream_echo")
     frame = _replay(spark, base_dir, "text_lines").select(F.col("line").alias("value"))
+    prepare_changelog(spark, f"{folder}/out", "value string")
     keep = changelog_writer(f"{folder}/out")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -180,12 +181,7 @@ def collection_stream_echo(spark: SparkSession, base_dir: str, folder: str | Non
         keep(batch, batch_id)
 
     run_for_each_batch(frame, handle, checkpoint=f"{folder}/checkpoint")
-    try:
-        return spark.read.schema("value string, batch_id long").parquet(f"{folder}/out").select("value")
-    except Exception as error:
-        if "PATH_NOT_FOUND" not in str(error):
-            raise
-        return spark.createDataFrame([], "value string")
+    return spark.read.schema("value string, batch_id long").parquet(f"{folder}/out").select("value")
 
 
 def ingestion_time_stamp(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
@@ -224,6 +220,7 @@ def word_count_stream(spark: SparkSession, base_dir: str, folder: str | None = N
     lines = _replay(spark, base_dir, "text_lines")
     words = lines.select(F.explode(word_pieces(F.col("line"))).alias("word")).where(F.col("word") != "")
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("num"))
+    prepare_changelog(spark, f"{folder}/out", "word string, num long")
     run_for_each_batch(counts, changelog_writer(f"{folder}/out"), checkpoint=f"{folder}/checkpoint",
                        mode="update")
     return latest_per_key(spark, f"{folder}/out", ["word"], ["num"], "word string, num long")

@@ -46,6 +46,12 @@ def run_for_each_batch(frame: DataFrame, handle: Callable[[DataFrame, int], None
     _finish(query)
 
 
+def prepare_changelog(spark: SparkSession, sink: str, schema: str) -> None:
+    """Write an empty part before the stream starts, so the changelog can always be read,
+    even when the stream never produced a batch."""
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{sink}/batch_id=-1")
+
+
 def changelog_writer(sink: str) -> Callable[[DataFrame, int], None]:
     """A batch handler that stores each batch's updated rows under ``batch_id=<id>``.
 
@@ -60,12 +66,7 @@ def changelog_writer(sink: str) -> Callable[[DataFrame, int], None]:
 def latest_per_key(spark: SparkSession, sink: str, keys: list[str], values: list[str],
                    schema: str) -> DataFrame:
     """The final table of an update-mode changelog: each key's row from its latest batch."""
-    try:
-        log = spark.read.schema(f"{schema}, batch_id long").parquet(sink)
-    except Exception as error:  # an empty changelog has no folder to read yet
-        if "PATH_NOT_FOUND" not in str(error) and "does not exist" not in str(error):
-            raise
-        return spark.createDataFrame([], schema)
+    log = spark.read.schema(f"{schema}, batch_id long").parquet(sink)
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("__latest"))
     return latest.select(*keys, *[F.col(f"__latest.{v}").alias(v) for v in values])
