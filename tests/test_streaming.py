@@ -11,6 +11,7 @@ import os
 import time
 
 import pyarrow as pa
+import pytest
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -153,3 +154,11 @@ def test_stream_in_three_batches_equals_batch(spark, small_dir, scratch_dir):
             .select("window_start", "window_end", F.col("total").cast("long")))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
     assert got.count() > 0
+
+
+@pytest.mark.parametrize("job", ["client_errors_insert", "log_dedup_stream"])
+def test_rerun_with_same_folder_repeats_nothing(spark, small_dir, scratch_dir, job):
+    folder = f"{scratch_dir}/job"
+    first = getattr(streams, job)(spark, small_dir, folder=folder).count()
+    second = getattr(streams, job)(spark, small_dir, folder=folder).count()
+    assert first == second > 0

@@ -14,6 +14,8 @@ are not written.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -158,7 +160,8 @@ def copy_client_errors(spark: SparkSession, logs: DataFrame, *, table: str, chec
 def client_errors_insert(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Declare ``client_errors`` (in a schema of its own for this run) and stream into it."""
     folder = folder or run_dir(spark, "client_errors_insert")
-    schema = "errors_" + folder.rstrip("/").rsplit("-", 1)[-1][:12]
+    # One schema per job folder, so a rerun with the same folder finds its table again.
+    schema = "errors_" + hashlib.sha1(folder.encode("utf-8")).hexdigest()[:16]
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS spark_catalog.{schema} LOCATION '{folder}/warehouse'")
     table = f"spark_catalog.{schema}.client_errors"
     if not spark.catalog.tableExists(table):
