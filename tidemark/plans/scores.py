@@ -7,6 +7,8 @@ guessed at.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,8 +113,13 @@ def score_csv_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_players_sql(spark: SparkSession, records: DataFrame, k: int = 3,
-                    view: str = "season_records") -> DataFrame:
-    """The k players with the most valid records, counted by SQL over a named view."""
+                    view: str | None = None) -> DataFrame:
+    """The k players with the most valid records, counted by SQL over a named view.
+
+    Each call names its own view unless one is given, so concurrent calls in one session
+    cannot read each other's records.
+    """
+    view = view or f"season_records_{uuid.uuid4().hex[:12]}"
     records.createOrReplaceTempView(view)
     return spark.sql(f"""
         SELECT player, COUNT(*) AS num FROM {view}
