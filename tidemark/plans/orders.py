@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.windows import floor_to, micros
+from tidemark.functions.durations import to_micros
+from tidemark.functions.windows import micros
 from tidemark.operators import joins, ordered
 from tidemark.operators.hop import hop_aggregate, tumble_aggregate
 from tidemark.operators.sessions import session_aggregate
@@ -759,7 +760,6 @@ def late_arrivals(orders: DataFrame, delay: str = "1 second") -> DataFrame:
     back, record by record. Computed per distinct arrival time with a chunked running
     maximum, then joined back to the rows.
     """
-    from tidemark.functions.durations import to_micros
     delay_us = to_micros(delay)
     marks = ordered.prefix_max_before(orders, order_col="ingest_time", value_col="order_time",
                                       out="__prior")
