@@ -11,6 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+ROWS_PER_TASK = 5_000_000
+
+
+def row_numbers(spark: SparkSession, n: int, partitions: int | None = None) -> DataFrame:
+    """Row numbers 0..n-1, at most ``ROWS_PER_TASK`` per task unless ``partitions`` is given."""
+    if partitions is None:
+        partitions = max(spark.sparkContext.defaultParallelism, -(-n // ROWS_PER_TASK), 1)
+    return spark.range(0, n, 1, partitions)
+
+
 def uniform(seed: int, column: str, row: Column, modulus: int | Column) -> Column:
     """A repeatable draw in [0, modulus) for one column of one row."""
     h = F.xxhash64(F.lit(seed), F.lit(column), row)
@@ -29,7 +39,7 @@ def generate_orders(spark: SparkSession, n: int, *, seed: int, product_count: in
     """``n`` order rows: ``order_uid`` 0..n-1, ``product_id`` in 1..product_count,
     ``price`` 0.00..10000.00 and ``order_time`` in [start_ms, start_ms + span_ms) as
     epoch milliseconds."""
-    ids = spark.range(0, n, 1, partitions) if partitions else spark.range(0, n)
+    ids = row_numbers(spark, n, partitions)
     row = F.col("id")
     cents = uniform(seed, "price", row, 1_000_001)
     return ids.select(
@@ -69,7 +79,7 @@ def generate_access_logs(spark: SparkSession, n: int, *, seed: int, latest_us: i
     request line of method, path and protocol, a status code and a size."""
     paths = paths or DEFAULT_PATHS
     agents = agents or DEFAULT_AGENTS
-    ids = spark.range(0, n, 1, partitions) if partitions else spark.range(0, n)
+    ids = row_numbers(spark, n, partitions)
     row = F.col("id")
     lo_ms = -(-(latest_us - 15_000_000) // 1000)
     hi_ms = (latest_us - 5_000_000) // 1000
