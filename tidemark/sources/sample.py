@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.sources.generate import row_numbers
+
 
 def dense_numbers(df: DataFrame, order_col: str, out: str = "row_no",
                   rows_per_bucket: int = 1_000_000) -> tuple[DataFrame, int]:
@@ -42,7 +44,7 @@ def sample_with_replacement(spark: SparkSession, df: DataFrame, n: int, *, seed:
     numbered, total = dense_numbers(df, order_col, out="__row_no")
     if total == 0:
         return numbered.select(F.lit(None).cast("long").alias(draw_col), *df.columns).limit(0)
-    draws = spark.range(0, n).select(
+    draws = row_numbers(spark, n).select(
         F.col("id").alias(draw_col),
         F.pmod(F.xxhash64(F.lit(seed), F.lit("draw"), F.col("id")), F.lit(total)).alias("__row_no"))
     return draws.join(numbered, "__row_no").select(draw_col, *df.columns)
