@@ -333,12 +333,16 @@ WINDOW w AS (PARTITION BY user_name ORDER BY order_time
 """
 
 
-def user_trailing_day(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per order, the user's orders and units with order_time in [t - 1 day, t]."""
+def user_trailing_day(spark: SparkSession, base_dir: str, splits: int = 1) -> DataFrame:
+    """Per order, the user's orders and units with order_time in [t - 1 day, t].
+
+    Raise ``splits`` to put fewer of a busy user's rows in one task (each row is then
+    copied ``splits`` times as context).
+    """
     (orders,) = tables(spark, base_dir, "order_events")
     out = ordered.trailing_time_sums(orders.select("order_uid", "user_name", "order_time", "amount"),
                                      keys=["user_name"], time_col="order_time", width="1 day",
-                                     values=["amount"], rows_out="day_orders")
+                                     values=["amount"], rows_out="day_orders", splits=splits)
     return out.select("order_uid", "user_name", "order_time", "day_orders",
                       F.col("trailing_amount").cast("long").alias("day_units"))
 
