@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tidemark.session import shared_dir
 
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 500_000  # larger blocks leave the processor's cache
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
 
@@ -44,11 +44,16 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str,
             first = last
 
 
+_POWERS: dict[int, np.ndarray] = {}  # of each base, as many as the longest block so far needed
+
+
 def powers(n: int, base: int = _BASE) -> np.ndarray:
     """1, base, base**2, ... modulo 2**64."""
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
+    if len(_POWERS.get(base, ())) < n:
+        out = np.full(1 << n.bit_length(), base, np.uint64)
+        out[0] = 1
+        _POWERS[base] = np.multiply.accumulate(out)
+    return _POWERS[base][:n]
 
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
