@@ -159,6 +159,7 @@ def test_not_in_with_null_in_subquery_keeps_nothing(spark):
     assert joins.not_in(facts, "k", values, "x").count() == 0
     clean = spark.createDataFrame([(1,)], "x long")
     assert [r["k"] for r in joins.not_in(facts, "k", clean, "x").collect()] == [2]
+    assert joins.not_in(facts, "k", clean.limit(0), "x").count() == facts.count()  # also a NULL key
 
 
 def test_full_join_keeps_each_side_once(spark):

@@ -74,8 +74,7 @@ def test_feed_read_from_text_files(spark, scratch_dir):
 
 
 def test_top_three_players_with_ties(spark):
-    counts = {"p01": 10, "p02": 4, "p03": 4, "p04": 2, "p05": 2, "p06": 2, "p07": 2}
-    counts.update({f"q{i:02d}": 1 for i in range(11)})
+    counts = {"Ines": 3, "Bo": 6, "Ada": 3, "Cem": 3, "Dee": 1}
     rows, n = [], 0
     for player, c in counts.items():
         for _ in range(c):
@@ -83,14 +82,24 @@ def test_top_three_players_with_ties(spark):
             rows.append((n, "f", n, f"17-18,{player},1,1,1,1,1,1,{n}"))
     feed = spark.createDataFrame(rows, "line_id long, file_name string, emit_ms long, line string")
     top = scores.top_players_sql(spark, score_feed.valid_records(feed))
-    assert [tuple(r) for r in top.collect()] == [("p01", 10), ("p02", 4), ("p03", 4)]
+    assert [tuple(r) for r in top.collect()] == [("Bo", 6), ("Ada", 3), ("Cem", 3)]
+
+
+def test_preview_prints_exactly_its_rows(spark, small_dir, capsys):
+    rows = scores.labeled_preview(spark, small_dir, "top").collect()
+    assert capsys.readouterr().out.splitlines() == [f"top> {r.player},{r.num}" for r in rows]
+
+
+def test_empty_feed_gives_no_rows(spark, feed, scratch_dir):
+    records, quarantine = scores.ingest_score_feed(spark, feed.limit(0), f"{scratch_dir}/feed")
+    assert records.count() == quarantine.count() == 0
 
 
 def test_word_count_lines(spark):
-    lines = spark.createDataFrame([("a b",), ("b",), ("a",), ("c",), (" Hi, 小明 café_1",), (None,)],
+    lines = spark.createDataFrame([("Tide in, tide out",), ("low TIDE",), (" Hi, 小明 café_1",), (None,)],
                                   "line string")
     got = {r["word"]: r["num"] for r in count_words(lines).collect()}
-    assert got == {"a": 2, "b": 2, "c": 1, "hi": 1, "caf": 1, "_1": 1}
+    assert got == {"tide": 3, "in": 1, "out": 1, "low": 1, "hi": 1, "caf": 1, "_1": 1}
 
 
 def test_similar_to_is_whole_string(spark):

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import subprocess
+import sys
 import time
 
 import pyarrow as pa
@@ -117,7 +119,7 @@ def test_client_errors_rejects_dirty_codes(spark, scratch_dir):
     assert got == ["403", "404"]
 
 
-def test_echo_passes_every_line_unchanged(spark, scratch_dir, capfd):
+def test_echo_passes_every_line_unchanged(spark, scratch_dir):
     data = f"{scratch_dir}/data"
     os.makedirs(data)
     lines = ["a", "", "  ", None, "a", "日本 語"]
@@ -127,6 +129,22 @@ def test_echo_passes_every_line_unchanged(spark, scratch_dir, capfd):
     assert sorted(got, key=repr) == sorted(lines, key=repr)
 
 
+def test_errors_table_resumes_in_another_process(spark, small_dir, scratch_dir):
+    """A second application with the same folder reads the table through a file URI, keeps the
+    first one's rows and adds none twice."""
+    first = streams.client_errors_insert(spark, small_dir, folder=f"{scratch_dir}/job").count()
+    script = f"""
+import sys
+sys.path.insert(0, {os.path.dirname(os.path.dirname(os.path.abspath(__file__)))!r})
+from tidemark import build_session
+from tidemark.plans import streams
+spark = build_session("local[2]", conf={{"spark.sql.warehouse.dir": "{scratch_dir}/other"}})
+print("rows", streams.client_errors_insert(spark, "file://{small_dir}", folder="{scratch_dir}/job").count())
+"""
+    done = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, timeout=300, cwd=scratch_dir)
+    assert f"rows {first}" in done.stdout, done.stderr[-2000:]
+
+
 def test_stream_in_three_batches_equals_batch(spark, small_dir, scratch_dir):
     """Readings in stored (ascending) order, replayed as three files, give the batch hop
     result for every window the final watermark has closed."""

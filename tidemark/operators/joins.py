@@ -42,13 +42,15 @@ def full_join(facts: DataFrame, dims: DataFrame, fact_key: str, dim_key: str) ->
 def not_in(facts: DataFrame, fact_key: str, values: DataFrame, value_col: str) -> DataFrame:
     """Rows where ``fact_key NOT IN (SELECT value_col FROM values)`` is TRUE.
 
-    Three-valued logic: a NULL key is UNKNOWN and left out, and a NULL anywhere in the
-    subquery makes every row UNKNOWN. Whether the subquery holds a NULL is settled first
+    Three-valued logic: an empty subquery keeps every row. Otherwise a NULL key is UNKNOWN and
+    left out, and a NULL anywhere in the subquery makes every row UNKNOWN. Whether the subquery holds a NULL is settled first
     by a scan that stops at the first NULL (the IS NULL test reaches the Parquet reader);
     the rest is an ordinary anti join, which Spark broadcasts or shuffles by size, unlike
     the null-aware anti join Spark plans for NOT IN, which needs a broadcastable subquery.
     """
     if values.where(F.col(value_col).isNull()).limit(1).count() > 0:
         return facts.limit(0)
+    if values.isEmpty():
+        return facts
     return (facts.where(F.col(fact_key).isNotNull())
             .join(values, facts[fact_key] == values[value_col], "left_anti"))

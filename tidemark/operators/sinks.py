@@ -27,10 +27,15 @@ def print_rows(df: DataFrame, label: str | None = None) -> None:
     df.foreachPartition(emit)
 
 
-def print_small(df: DataFrame, label: str | None = None, limit: int = 1000) -> None:
-    """Print a small, bounded result (such as a top-k report) on the driver, in order."""
-    for row in df.limit(limit).collect():
+def print_small(df: DataFrame, label: str | None = None) -> DataFrame:
+    """Print every row of a small result (such as a top-k report) on the driver, in order.
+
+    Returns the printed rows as a table, so the result is computed once.
+    """
+    rows = df.collect()
+    for row in rows:
         print(_format_row(row, label), flush=True)
+    return df.sparkSession.createDataFrame(rows, df.schema)
 
 
 def discard_counting(df: DataFrame, name: str = "rows_out") -> int:

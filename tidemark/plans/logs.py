@@ -236,7 +236,7 @@ def request_parts(request_line) -> dict:
     return {
         "method": F.when(ok, F.get(parts, 0)),
         "path": F.when(ok, F.substring_index(target, "?", 1)),
-        "query": F.when(ok & (mark > 0), F.substring(target, mark + 1, 1 << 30)),
+        "query": F.when(ok & (mark > 0), F.substr(target, mark + 1)),
         "protocol": F.when(ok, F.get(parts, 2)),
         "well_formed": ok,
     }
@@ -296,7 +296,7 @@ def query_parameters(logs: DataFrame) -> DataFrame:
         "log_time", "client_ip", (F.col("pos") + 1).cast("int").alias("param_no"),
         F.substring_index("piece", "=", 1).alias("name"),
         F.when(F.instr("piece", "=") > 0,
-               F.substring("piece", F.instr("piece", "=") + 1, 1 << 30)).alias("value"))
+               F.substr("piece", F.instr("piece", "=") + 1)).alias("value"))
 
 
 def request_query_params(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -76,14 +76,12 @@ FROM order_events GROUP BY GROUPING SETS ((product_id), (user_name), ())
 def product_user_grouping_sets(orders: DataFrame) -> DataFrame:
     """Order rows and units by product, by user and overall; ``set_id`` is 1, 2 and 3.
 
-    The finest grouping (product, user) is aggregated first, so the grouping-set
-    expansion works on those partial results instead of on every order row.
+    Rows are combined to one per product and one per user before the only shuffle. Pairs of
+    both are nearly as many as the orders, so aggregating those first would not pay.
     """
-    finest = orders.groupBy("product_id", "user_name").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("units"))
-    sets = finest.groupingSets([["product_id"], ["user_name"], []], "product_id", "user_name").agg(
+    sets = orders.groupingSets([["product_id"], ["user_name"], []], "product_id", "user_name").agg(
         F.grouping_id().cast("int").alias("set_id"),
-        F.sum("orders").cast("long").alias("orders"), F.sum("units").cast("long").alias("units"))
+        F.count(F.lit(1)).alias("orders"), F.sum("amount").cast("long").alias("units"))
     return sets.select("product_id", "user_name", "set_id", "orders", "units")
 
 

@@ -84,17 +84,18 @@ def ingest_score_feed(spark: SparkSession, lines: DataFrame, folder: str) -> tup
 
     Both outcomes come from a single scan, written partitioned by outcome.
     """
-    reason = score_feed.reject_reason(F.col("line"))
+    line, fields = F.col("line"), F.col("_fields")
+    reason = score_feed.reject_reason(line, fields)
     valid = reason.isNull()
     names = [n for n, _ in score_feed.RECORD_FIELDS]
     typed = [F.when(valid, c).alias(n)
-             for n, c in zip(names, score_feed.typed_fields(F.col("line")))]
-    parsed = lines.select(
+             for n, c in zip(names, score_feed.typed_fields(line, fields))]
+    parsed = score_feed.split_once(lines).select(
         "line_id", "file_name", "line", reason.alias("reason"), *typed,
         F.col("emit_ms").alias("event_ms"),
         F.when(valid, F.lit("valid")).otherwise(F.lit("rejected")).alias("outcome"))
     parsed.write.mode("error").partitionBy("outcome").parquet(folder)
-    stored = spark.read.parquet(folder)
+    stored = spark.read.schema(parsed.schema).parquet(folder)
     records = stored.where(F.col("outcome") == "valid").select("line_id", *names, "event_ms")
     quarantine = stored.where(F.col("outcome") == "rejected").select("line_id", "file_name", "line", "reason")
     return records, quarantine
@@ -136,9 +137,7 @@ def labeled_preview(spark: SparkSession, base_dir: str, label: str = "result") -
     ``label> player,num``, as a print sink with a label does."""
     (lines,) = tables(spark, base_dir, "score_lines")
     top = top_players_sql(spark, score_feed.valid_records(lines))
-    out = top.select(F.lit(label).alias("label"), "player", "num")
-    print_small(out.select("player", "num"), label=label, limit=3)
-    return out
+    return print_small(top, label).select(F.lit(label).alias("label"), "player", "num")
 
 
 def player_hops(records: DataFrame) -> DataFrame:

@@ -34,9 +34,13 @@ from tidemark.streaming.runner import (changelog_writer, latest_per_key, prepare
                                        run_for_each_batch, run_to_files, run_to_table)
 
 
-def _replay(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+#: Files that a micro-batch takes at most; every file is read, in as many batches as needed.
+FILES_PER_BATCH = 256
+
+
+def _replay(spark: SparkSession, base_dir: str, name: str, files_per_batch: int) -> DataFrame:
     use_utc(spark)
-    return stream_table(spark, base_dir, name)
+    return stream_table(spark, base_dir, name, files_per_batch)
 
 
 def _run(spark: SparkSession, frame: DataFrame, purpose: str, folder: str | None,
@@ -57,8 +61,9 @@ def daily_user_amount_stream(orders: DataFrame, delay: str = "1 second") -> Data
                       F.col("w.end").alias("window_end"), F.col("total_amount").cast("long"))
 
 
-def user_daily_tumble_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
-    frame = daily_user_amount_stream(_replay(spark, base_dir, "order_events"))
+def user_daily_tumble_stream(spark: SparkSession, base_dir: str, folder: str | None = None,
+                             files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    frame = daily_user_amount_stream(_replay(spark, base_dir, "order_events", files_per_batch))
     return _run(spark, frame, "user_daily_tumble_stream", folder)
 
 
@@ -71,8 +76,9 @@ def product_day_hop_frame(orders: DataFrame, delay: str = "1 second") -> DataFra
                       "num", F.col("total_amount").cast("long"))
 
 
-def product_day_hop_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
-    frame = product_day_hop_frame(_replay(spark, base_dir, "order_events"))
+def product_day_hop_stream(spark: SparkSession, base_dir: str, folder: str | None = None,
+                           files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    frame = product_day_hop_frame(_replay(spark, base_dir, "order_events", files_per_batch))
     return _run(spark, frame, "product_day_hop_stream", folder)
 
 
@@ -86,8 +92,9 @@ def user_sessions_frame(orders: DataFrame, gap: str = "12 hours", delay: str = "
                       F.col("s.end").alias("session_end"), "num", F.col("total_amount").cast("long"))
 
 
-def user_session_12h_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
-    frame = user_sessions_frame(_replay(spark, base_dir, "order_events"))
+def user_session_12h_stream(spark: SparkSession, base_dir: str, folder: str | None = None,
+                            files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    frame = user_sessions_frame(_replay(spark, base_dir, "order_events", files_per_batch))
     return _run(spark, frame, "user_session_12h_stream", folder)
 
 
@@ -103,8 +110,9 @@ def hourly_status_frame(logs: DataFrame, delay: str = "1 minute") -> DataFrame:
                       "requests", "client_errors", "server_errors")
 
 
-def hourly_status_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
-    frame = hourly_status_frame(_replay(spark, base_dir, "server_logs"))
+def hourly_status_stream(spark: SparkSession, base_dir: str, folder: str | None = None,
+                         files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    frame = hourly_status_frame(_replay(spark, base_dir, "server_logs", files_per_batch))
     return _run(spark, frame, "hourly_status_stream", folder)
 
 
@@ -119,8 +127,9 @@ def score_hop_frame(lines: DataFrame, delay: str = "1 second") -> DataFrame:
                       "player", "num", "total")
 
 
-def score_stream_hop(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
-    frame = score_hop_frame(_replay(spark, base_dir, "score_lines"))
+def score_stream_hop(spark: SparkSession, base_dir: str, folder: str | None = None,
+                     files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    frame = score_hop_frame(_replay(spark, base_dir, "score_lines", files_per_batch))
     return _run(spark, frame, "score_stream_hop", folder)
 
 
@@ -135,8 +144,9 @@ def value_hop_frame(readings: DataFrame) -> DataFrame:
                       F.col("total").cast("long"))
 
 
-def value_hop_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
-    frame = value_hop_frame(_replay(spark, base_dir, "timed_values"))
+def value_hop_stream(spark: SparkSession, base_dir: str, folder: str | None = None,
+                     files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    frame = value_hop_frame(_replay(spark, base_dir, "timed_values", files_per_batch))
     return _run(spark, frame, "value_hop_stream", folder)
 
 
@@ -157,7 +167,8 @@ def copy_client_errors(spark: SparkSession, logs: DataFrame, *, table: str, chec
     return spark.table(table)
 
 
-def client_errors_insert(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+def client_errors_insert(spark: SparkSession, base_dir: str, folder: str | None = None,
+                         files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Declare ``client_errors`` (in a schema of its own for this run) and stream into it."""
     folder = folder or run_dir(spark, "client_errors_insert")
     # One schema per job folder, so a rerun with the same folder finds its table again.
@@ -165,17 +176,19 @@ def client_errors_insert(spark: SparkSession, base_dir: str, folder: str | None
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS spark_catalog.{schema} LOCATION '{folder}/warehouse'")
     table = f"spark_catalog.{schema}.client_errors"
     if not spark.catalog.tableExists(table):
-        declare_table(spark, table, CLIENT_ERROR_COLUMNS, using="parquet")
-    return copy_client_errors(spark, _replay(spark, base_dir, "server_logs"), table=table,
+        # With its place named, a new application finds the rows that earlier ones wrote.
+        declare_table(spark, table, CLIENT_ERROR_COLUMNS, using="parquet", location=f"{folder}/rows")
+    return copy_client_errors(spark, _replay(spark, base_dir, "server_logs", files_per_batch), table=table,
                               checkpoint=f"{folder}/checkpoint")
 
 
 def collection_stream_echo(spark: SparkSession, base_dir: str, folder: str | None = None,
+                           files_per_batch: int = FILES_PER_BATCH,
                            label: str | None = None) -> DataFrame:
     """Pass every line through unchanged, printing it from the executor that holds it and
     keeping a copy per micro-batch (rewritten, not appended, if the batch is replayed)."""
     folder = folder or run_dir(spark, "collection_stream_echo")
-    frame = _replay(spark, base_dir, "text_lines").select(F.col("line").alias("value"))
+    frame = _replay(spark, base_dir, "text_lines", files_per_batch).select(F.col("line").alias("value"))
     prepare_changelog(spark, f"{folder}/out", "value string")
     keep = changelog_writer(f"{folder}/out")
 
@@ -187,16 +200,18 @@ def collection_stream_echo(spark: SparkSession, base_dir: str, folder: str | Non
     return spark.read.schema("value string, batch_id long").parquet(f"{folder}/out").select("value")
 
 
-def ingestion_time_stamp(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+def ingestion_time_stamp(spark: SparkSession, base_dir: str, folder: str | None = None,
+                         files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Each order row stamped with the processing time of its micro-batch."""
-    frame = _replay(spark, base_dir, "order_events").withColumn("processed_at", F.current_timestamp())
+    frame = _replay(spark, base_dir, "order_events", files_per_batch).withColumn("processed_at", F.current_timestamp())
     return _run(spark, frame, "ingestion_time_stamp", folder)
 
 
-def log_dedup_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+def log_dedup_stream(spark: SparkSession, base_dir: str, folder: str | None = None,
+                     files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Each distinct log row once, however far apart its copies arrive. Without a
     watermark the state keeps one entry per distinct row (RocksDB holds it on disk)."""
-    logs = _replay(spark, base_dir, "server_logs")
+    logs = _replay(spark, base_dir, "server_logs", files_per_batch)
     return _run(spark, logs.dropDuplicates(logs.columns), "log_dedup_stream", folder)
 
 
@@ -207,20 +222,21 @@ def redelivery_dedup_frame(orders: DataFrame, delay: str = "1 hour") -> DataFram
     return orders.withWatermark("ingest_time", delay).dropDuplicatesWithinWatermark(["order_uid"])
 
 
-def order_redelivery_dedup_stream(spark: SparkSession, base_dir: str,
-                                  folder: str | None = None) -> DataFrame:
-    frame = redelivery_dedup_frame(_replay(spark, base_dir, "order_events"))
+def order_redelivery_dedup_stream(spark: SparkSession, base_dir: str, folder: str | None = None,
+                                  files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    frame = redelivery_dedup_frame(_replay(spark, base_dir, "order_events", files_per_batch))
     return _run(spark, frame, "order_redelivery_dedup_stream", folder)
 
 
-def word_count_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+def word_count_stream(spark: SparkSession, base_dir: str, folder: str | None = None,
+                      files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Running word counts without windows, updated every micro-batch.
 
     Each batch's updated counts are written to a changelog keyed by batch id; the final
     table is each word's count from its latest batch.
     """
     folder = folder or run_dir(spark, "word_count_stream")
-    lines = _replay(spark, base_dir, "text_lines")
+    lines = _replay(spark, base_dir, "text_lines", files_per_batch)
     words = lines.select(F.explode(word_pieces(F.col("line"))).alias("word")).where(F.col("word") != "")
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("num"))
     prepare_changelog(spark, f"{folder}/out", "word string, num long")

@@ -44,6 +44,15 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def prepare_streams(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB, unless the session names another store of its own, and
+    merge the sessions of a key within each task before they are shuffled."""
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(provider).endswith(".HDFSBackedStateStoreProvider"):
+        spark.conf.set(provider, ROCKSDB_PROVIDER)
+    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
@@ -60,9 +69,8 @@ def shared_dir(spark: SparkSession) -> str:
     this machine; a cluster session without the setting is an error.
     """
     context = spark.sparkContext
-    if context.applicationId in _LOCAL_FOLDERS:
-        return _LOCAL_FOLDERS[context.applicationId]
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = (spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_FOLDERS.get(context.applicationId)
+              or context.getCheckpointDir())
     if not folder:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")

@@ -46,21 +46,23 @@ def _fields(line: Column) -> Column:
     return F.split(without_cr(line), ",", -1)
 
 
-def reject_reason(line: Column) -> Column:
-    """NULL for a valid line, else 'blank', 'field_count' or 'bad_number'."""
-    text = without_cr(line)
-    fields = F.split(text, ",", -1)
+def reject_reason(line: Column, fields: Column | None = None) -> Column:
+    """NULL for a valid line, else 'blank', 'field_count' or 'bad_number'.
+
+    ``fields`` is the split line, for callers that hold it in a column already.
+    """
+    fields = _fields(line) if fields is None else fields
     numbers_ok = whole_match(F.get(fields, 3), INTEGER)
     for i in range(4, 9):
         numbers_ok = numbers_ok & whole_match(F.get(fields, i), DECIMAL)
-    return (F.when(whole_match(text, r"[ \t]*"), F.lit("blank"))
+    return (F.when((F.size(fields) == 1) & whole_match(F.get(fields, 0), r"[ \t]*"), F.lit("blank"))
             .when(F.size(fields) != 9, F.lit("field_count"))
             .when(~numbers_ok, F.lit("bad_number")))
 
 
-def typed_fields(line: Column) -> list[Column]:
+def typed_fields(line: Column, fields: Column | None = None) -> list[Column]:
     """The nine fields of a valid line with their declared types."""
-    fields = _fields(line)
+    fields = _fields(line) if fields is None else fields
     out = []
     for i, (name, kind) in enumerate(RECORD_FIELDS):
         item = F.get(fields, i)
@@ -68,14 +70,20 @@ def typed_fields(line: Column) -> list[Column]:
     return out
 
 
+def split_once(df: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add the fields of each line as the column ``_fields``, which later steps share."""
+    return df.withColumn("_fields", _fields(F.col(line_col)))
+
+
 def with_reason(df: DataFrame, line_col: str = "line") -> DataFrame:
     return df.withColumn("reason", reject_reason(F.col(line_col)))
 
 
 def valid_records(df: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
     """Typed rows of the valid lines: ``line_id``, the nine fields, then ``keep`` columns."""
-    good = df.where(reject_reason(F.col(line_col)).isNull())
-    return good.select("line_id", *typed_fields(F.col(line_col)), *(keep or []))
+    line, fields = F.col(line_col), F.col("_fields")
+    good = split_once(df, line_col).where(reject_reason(line, fields).isNull())
+    return good.select("line_id", *typed_fields(line, fields), *(keep or []))
 
 
 def rejected_lines(df: DataFrame, line_col: str = "line") -> DataFrame:

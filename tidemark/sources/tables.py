@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -17,9 +15,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def _is_single_local_file(path: str) -> bool:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    return "://" not in path and os.path.isfile(local)
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path on any file system that Spark reads is a file and not a folder."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.exists(place) and system.getFileStatus(place).isFile()
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,
@@ -35,6 +35,7 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
     reader = spark.readStream.format("parquet").schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_single_local_file(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).load(os.path.dirname(path))
+    if _is_file(spark, path):
+        folder, _, name = path.rpartition("/")
+        return reader.option("pathGlobFilter", name).load(folder)
     return reader.load(path)

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.session import prepare_streams
 
 def _finish(query) -> None:
     query.awaitTermination()
@@ -24,6 +25,7 @@ def run_to_files(frame: DataFrame, *, sink: str, checkpoint: str, mode: str = "a
     the last data batch Spark runs one more batch without data, which advances the
     watermark and emits every window the final watermark has closed.
     """
+    prepare_streams(frame.sparkSession)
     writer = (frame.writeStream.format(fmt).outputMode(mode)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -32,6 +34,7 @@ def run_to_files(frame: DataFrame, *, sink: str, checkpoint: str, mode: str = "a
 
 def run_to_table(frame: DataFrame, *, table: str, checkpoint: str) -> None:
     """Append a stream to an existing catalog table until the input is consumed."""
+    prepare_streams(frame.sparkSession)
     query = (frame.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).toTable(table))
     _finish(query)
@@ -41,6 +44,7 @@ def run_for_each_batch(frame: DataFrame, handle: Callable[[DataFrame, int], None
                        checkpoint: str, mode: str = "append") -> None:
     """Hand every micro-batch to ``handle(batch, batch_id)``; ``handle`` must be idempotent
     per batch id, since a batch is replayed after a failure."""
+    prepare_streams(frame.sparkSession)
     query = (frame.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
              .foreachBatch(handle).trigger(availableNow=True).start())
     _finish(query)
