@@ -178,9 +178,11 @@ def drop_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     All columns stay; ``n_chars``, if there, follows the text. A document of which no word is
     left goes. Documents without repeats stay as they are, also those with NULL.
     """
-    passages = repeated_passages(docs, min_words).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.collect_list(F.struct("first_word", "n_words", "original")).alias("_passages"))
-    copies = passages.where(F.exists("_passages", lambda p: ~p["original"]))
+    longest = max(docs.columns, key=len)  # names that begin with it are free
+    own_id, own = f"{longest}_id", f"{longest}_passages"
+    passages = repeated_passages(docs, min_words).groupBy(F.col("doc_id").alias(own_id)).agg(
+        F.collect_list(F.struct("first_word", "n_words", "original")).alias(own))
+    copies = passages.where(F.exists(own, lambda p: ~p["original"]))
     place, count = docs.columns.index("text"), docs.columns.index("n_chars") if "n_chars" in docs.columns else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,11 +196,11 @@ def drop_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                     left[row] = bool(texts[row].strip("\t\n\x0b\x0c\r "))
                 columns[place] = pa.array(texts, pa.string())
                 if count is not None:
-                    own = pa.compute.cast(pa.compute.utf8_length(columns[place]), columns[count].type)
-                    columns[count] = pa.compute.if_else(found.is_valid(), own, columns[count])
+                    sizes = pa.compute.cast(pa.compute.utf8_length(columns[place]), columns[count].type)
+                    columns[count] = pa.compute.if_else(found.is_valid(), sizes, columns[count])
             yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1]).filter(pa.array(left))
 
-    joined = docs.join(copies, docs["doc_id"] == copies["_id"], "left").drop("_id")
+    joined = docs.join(copies, docs["doc_id"] == copies[own_id], "left").drop(own_id)
     return joined.mapInArrow(run, docs.schema)
 
 
