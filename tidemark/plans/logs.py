@@ -7,7 +7,7 @@ says it classifies codes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.patterns import status_in_class, valid_status
@@ -414,3 +414,68 @@ def status_class_counts(spark: SparkSession, logs: DataFrame) -> DataFrame:
 def status_class_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     (logs,) = tables(spark, base_dir, "server_logs")
     return status_class_counts(spark, logs)
+
+
+VISIT_FUNNEL_DAILY_SQL = """
+WITH rows AS (SELECT client_ip, log_time, string_split(request_line, ' ') AS p FROM server_logs WHERE log_time IS NOT NULL),
+paths AS (SELECT client_ip, log_time, CASE WHEN len(p) = 3 AND p[1] <> '' AND p[2] <> '' AND p[3] <> ''
+                 THEN split_part(p[2], '?', 1) END AS path FROM rows),
+steps AS (SELECT *, COALESCE(log_time - LAG(log_time) OVER w > INTERVAL 30 MINUTE, TRUE) AS fresh FROM paths
+          WINDOW w AS (PARTITION BY client_ip ORDER BY log_time)),
+visits AS (SELECT *, SUM(fresh::INT) OVER (PARTITION BY client_ip ORDER BY log_time) AS visit FROM steps),
+views AS (SELECT *, MIN(log_time) FILTER (path IN ('/catalog/list', '/catalog/item')) OVER (PARTITION BY client_ip, visit) AS view_at FROM visits),
+carts AS (SELECT *, MIN(log_time) FILTER (path = '/cart/add' AND log_time >= view_at) OVER (PARTITION BY client_ip, visit) AS cart_at FROM views),
+ends AS (SELECT MIN(log_time) AS start, MIN(view_at) AS view_at, MIN(cart_at) AS cart_at,
+                COUNT(*) FILTER (path = '/checkout' AND log_time >= cart_at) AS orders FROM carts GROUP BY client_ip, visit)
+SELECT CAST(start AS DATE) AS visit_day, COUNT(*) AS visits, COUNT(view_at) AS viewed, COUNT(cart_at) AS carted,
+       COUNT(*) FILTER (orders > 0) AS ordered
+FROM ends GROUP BY visit_day
+"""
+
+
+def visit_funnel(logs: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Visits per day, and how many view the catalog, then fill a cart, then check out.
+
+    Rows are first reduced to one summary per client and gap-long slice of time, which cannot
+    span two visits; only these summaries are put in order. The few cart and checkout rows then
+    look up when their visit first saw the catalog, and minima and maxima settle the rest, so
+    no task ever sorts the rows of a busy client.
+    """
+    gap = gap_minutes * 60 * 1_000_000
+    path = request_parts(F.col("request_line"))["path"]
+    rows = (logs.where(F.col("log_time").isNotNull())
+            .select("client_ip", F.unix_micros("log_time").alias("at"), path.alias("path"))
+            .withColumn("slice", F.floor(F.col("at") / F.lit(gap))))
+    seen = F.col("path").isin("/catalog/list", "/catalog/item")
+    slices = rows.groupBy("client_ip", "slice").agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.min(F.when(seen, F.col("at"))).alias("view"))
+    in_order = Window.partitionBy("client_ip").orderBy("slice")
+    fresh = F.coalesce(F.col("first") - F.lag("last").over(in_order) > gap, F.lit(True))
+    numbered = slices.withColumn("fresh", fresh.cast("int")).withColumn("visit", F.sum("fresh").over(in_order))
+    whole = Window.partitionBy("client_ip", "visit")
+    visits = numbered.select(F.col("client_ip").alias("client"), F.col("slice").alias("part"), "visit",
+                             F.min("first").over(whole).alias("start"), F.min("view").over(whole).alias("view_at"))
+    later = rows.where(F.col("path").isin("/cart/add", "/checkout"))
+    steps = later.join(visits, F.col("client_ip").eqNullSafe(F.col("client")) & (F.col("slice") == F.col("part"))
+                       & (F.col("at") >= F.col("view_at")))
+    reached = steps.groupBy("client", "visit", "start").agg(
+        F.min(F.when(F.col("path") == "/cart/add", F.col("at"))).alias("cart_at"),
+        F.max(F.when(F.col("path") == "/checkout", F.col("at"))).alias("order_at"))
+
+    def day(start: str) -> Column:
+        return F.to_date(F.timestamp_micros(start)).alias("visit_day")
+
+    none = F.lit(0).cast("long")
+    all_visits = visits.select("client", "visit", "start", "view_at").distinct().groupBy(day("start")).agg(
+        F.count("*").alias("visits"), F.count("view_at").alias("viewed"), none.alias("carted"), none.alias("ordered"))
+    buyers = reached.groupBy(day("start")).agg(
+        none.alias("visits"), none.alias("viewed"), F.count("cart_at").alias("carted"),
+        F.count_if(F.col("order_at") >= F.col("cart_at")).alias("ordered"))
+    counts = ["visits", "viewed", "carted", "ordered"]
+    return all_visits.union(buyers).groupBy("visit_day").agg(*(F.sum(c).alias(c) for c in counts))
+
+
+def visit_funnel_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each day's shop visits get, from the access log."""
+    (logs,) = tables(spark, base_dir, "server_logs")
+    return visit_funnel(logs)
