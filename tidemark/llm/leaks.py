@@ -109,13 +109,17 @@ def latent_space(texts: DataFrame, rank: int = RANK) -> np.ndarray:
     return (idf[:, None] * left[:, :rank] / np.maximum(singular[:rank], 1e-9)).astype(np.float32)
 
 
-def common_order(item: dict[int, int], full: int, words: list[int]) -> int:
-    """Length of the longest common subsequence; ``item`` has a bit mask of places per word."""
-    state = full
-    for word in words:
-        if match := item.get(word):
-            hit = state & match
-            state = ((state + hit) | (state - hit)) & full
+def common_order(item: dict[int, int], full: int, words: list[int], least: float = 0) -> int:
+    """Length of the longest common subsequence; ``item`` has a bit mask of places per word.
+
+    Returns 0 if fewer than ``least`` words occur in the item at all, since none longer exists.
+    """
+    known, state = list(filter(None, map(item.get, words))), full
+    if len(known) < least:
+        return 0
+    for match in known:
+        hit = state & match
+        state = ((state + hit) | (state - hit)) & full
     return full.bit_length() - state.bit_count()
 
 
@@ -142,6 +146,7 @@ def _search(docs: DataFrame, items: list[tuple[int, str, str | None]], space: np
                 held.append(np.isin(np.arange(TERMS), part))
     asked, owner, ids = _units(np.array(vectors or [np.zeros(space.shape[1])], np.float32)), np.array(owners or [0]), [i[0] for i in items]
     member = np.array(held or [np.zeros(TERMS, bool)])
+    padded = np.vstack([space, np.zeros((1, space.shape[1]), space.dtype)])  # its last row stands for no word
     need = np.array([int(PARAPHRASE * min(k[1].bit_length(), STRETCH)) for k in known])[owner]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,13 +155,17 @@ def _search(docs: DataFrame, items: list[tuple[int, str, str | None]], space: np
             if not len(own):
                 continue
             starts, texts = _steps(first, STEP)
-            sums = np.add.reduceat(space[_terms(own)], starts)
+            terms = np.append(_terms(own), np.zeros(STEP * STEPS, np.int64))
+            places = starts[:, None] + np.arange(STEP)
+            inside = np.where(places < np.append(starts[1:], len(own))[:, None], terms[places], TERMS)
+            sums = padded[inside[:, 0]]
+            for column in inside.T[1:]:
+                sums += padded[column]
             windows = sums.copy()
             for ahead in range(1, STEPS):
                 same = texts[ahead:] == texts[:-ahead]
                 windows[:-ahead][same] += sums[ahead:][same]
             units, found = _units(windows), {}
-            terms = np.append(_terms(own), np.zeros(STEP * STEPS, np.int64))
             for low in range(0, len(units), 4096):
                 near, query = np.nonzero(units[low:low + 4096] @ asked.T >= MIN_COSINE)
                 # A window with too few words of the stretch can't pass the comparison below.
@@ -167,7 +176,7 @@ def _search(docs: DataFrame, items: list[tuple[int, str, str | None]], space: np
                     masks, full, answer = known[number]
                     size, at = full.bit_length(), int(starts[low + window])
                     near = own[max(at - size, first[text]):min(at + STEP * STEPS + size, first[text + 1])].tolist()
-                    share = common_order(masks, full, near) / size
+                    share = common_order(masks, full, near, PARAPHRASE * size - 1e-9) / size
                     if share >= COPY or share >= PARAPHRASE and _holds(near, answer):
                         found[text, number] = max(share, found.get((text, number), 0))
             if found:
