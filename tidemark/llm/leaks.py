@@ -34,6 +34,11 @@ def _terms(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(50)).astype(np.int64)
 
 
+def _bits(hashes: np.ndarray) -> np.ndarray:
+    """One of 64 bits per word; the union over a passage says which words it can't hold."""
+    return np.uint64(1) << (hashes >> np.uint64(44) & np.uint64(63))
+
+
 def _steps(firsts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """First words of the consecutive stretches of ``size`` words of each text, and their texts."""
     counts = -(-np.diff(firsts) // size)
@@ -42,6 +47,17 @@ def _steps(firsts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return firsts[texts] + within * size, texts
 
 
+def _stretch_sums(weights: np.ndarray, terms: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """Sum of the words' rows of ``weights`` over each stretch of up to ``size`` words; its last row is zero."""
+    places = starts[:, None] + np.arange(size)
+    own = places < np.append(starts[1:], len(terms))[:, None]
+    columns = np.where(own, terms[np.minimum(places, len(terms) - 1)], len(weights) - 1).T
+    sums = weights[columns[0]]
+    for column in columns[1:]:
+        sums += weights[column]
+    return sums
+
+
 def _summed(parts: DataFrame) -> np.ndarray:
     """Add up arrays given in numbered pieces; one small array per piece leaves each task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +101,7 @@ def latent_space(texts: DataFrame, rank: int = RANK) -> np.ndarray:
         return np.zeros((TERMS, rank), np.float32)
     idf = np.log((1 + counts[TERMS]) / (1 + counts[:TERMS]))
     probe = np.linalg.qr(np.random.default_rng(5).standard_normal((TERMS, rank + 16)))[0]
-    scaled = (idf[:, None] * probe).astype(np.float32)
+    scaled = np.vstack([idf[:, None] * probe, np.zeros((1, probe.shape[1]))]).astype(np.float32)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((scaled.shape[1], TERMS))
@@ -95,7 +111,7 @@ def latent_space(texts: DataFrame, rank: int = RANK) -> np.ndarray:
                 starts, _ = _steps(firsts, size)
                 terms, lengths = _terms(hashes), np.diff(np.append(starts, len(hashes)))
                 norms = np.add.reduceat((idf**2)[terms], starts)  # rows of the matrix have unit length
-                seen = (np.add.reduceat(scaled[terms], starts) / np.maximum(norms, 1e-9)[:, None]).T
+                seen = (_stretch_sums(scaled, terms, starts, size) / np.maximum(norms, 1e-9)[:, None]).T.copy()
                 for row, values in zip(total, seen):
                     row += np.bincount(terms, np.repeat(values, lengths), TERMS)
         yield _in_pieces((total * idf).T.ravel())
@@ -131,7 +147,7 @@ def _search(docs: DataFrame, items: list[tuple[int, str, str | None]], space: np
     """Verified hits of one block of benchmark items in all documents."""
     hashes, firsts, _, _ = hashed_words(pa.array([i[1] for i in items], pa.string()), letters_only=True)
     answers, answer_firsts, _, _ = hashed_words(pa.array([i[2] for i in items], pa.string()), letters_only=True)
-    known, vectors, owners, held = [], [], [], []
+    known, vectors, owners, held, marks, spare = [], [], [], [], [], []
     for number, (first, last) in enumerate(zip(firsts[:-1], firsts[1:])):
         words, masks = hashes[first:last].tolist(), {}
         for place, word in enumerate(words):
@@ -140,14 +156,18 @@ def _search(docs: DataFrame, items: list[tuple[int, str, str | None]], space: np
         if len(words) >= MIN_ITEM_WORDS:
             for at in range(0, max(len(words) - STRETCH // 2, 1), STRETCH):
                 at = max(min(at, len(words) - STRETCH), 0)
-                part = _terms(hashes[first + at:min(first + at + STRETCH, last)])
+                stretch = hashes[first + at:min(first + at + STRETCH, last)]
+                part = _terms(stretch)
                 vectors.append(space[part].sum(0))
+                marks.append(np.bitwise_or.reduce(_bits(stretch)))
+                spare.append(len(stretch) - int(marks[-1]).bit_count())
                 owners.append(number)
                 held.append(np.isin(np.arange(TERMS), part))
     asked, owner, ids = _units(np.array(vectors or [np.zeros(space.shape[1])], np.float32)), np.array(owners or [0]), [i[0] for i in items]
     member = np.array(held or [np.zeros(TERMS, bool)])
-    padded = np.vstack([space, np.zeros((1, space.shape[1]), space.dtype)])  # its last row stands for no word
+    padded = np.vstack([space, np.zeros((1, space.shape[1]), space.dtype)])
     need = np.array([int(PARAPHRASE * min(k[1].bit_length(), STRETCH)) for k in known])[owner]
+    mark, least = np.array(marks or [0], np.uint64), need - np.array(spare or [0])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
@@ -156,19 +176,19 @@ def _search(docs: DataFrame, items: list[tuple[int, str, str | None]], space: np
                 continue
             starts, texts = _steps(first, STEP)
             terms = np.append(_terms(own), np.zeros(STEP * STEPS, np.int64))
-            places = starts[:, None] + np.arange(STEP)
-            inside = np.where(places < np.append(starts[1:], len(own))[:, None], terms[places], TERMS)
-            sums = padded[inside[:, 0]]
-            for column in inside.T[1:]:
-                sums += padded[column]
-            windows = sums.copy()
+            sums = _stretch_sums(padded, terms[:len(own)], starts, STEP)
+            windows, bits = sums.copy(), np.bitwise_or.reduceat(_bits(own), starts)
+            union = bits.copy()
             for ahead in range(1, STEPS):
                 same = texts[ahead:] == texts[:-ahead]
                 windows[:-ahead][same] += sums[ahead:][same]
+                union[:-ahead][same] |= bits[ahead:][same]
             units, found = _units(windows), {}
-            for low in range(0, len(units), 4096):
-                near, query = np.nonzero(units[low:low + 4096] @ asked.T >= MIN_COSINE)
+            for low in range(0, len(units), 512):
+                near, query = np.divmod(np.flatnonzero(units[low:low + 512] @ asked.T >= MIN_COSINE), len(asked))
                 # A window with too few words of the stretch can't pass the comparison below.
+                enough = np.bitwise_count(union[low + near] & mark[query]) >= least[query]
+                near, query = near[enough], query[enough]
                 places = starts[low + near][:, None] + np.arange(STEP * STEPS)
                 enough = member[query[:, None], terms[places]].sum(1) >= need[query]
                 for window, query in zip(near[enough], query[enough]):
