@@ -21,6 +21,7 @@ from tidemark.sources.tables import read_table
 
 MIN_WORDS = 50
 SEED_WORDS = 20
+HOT_SEEDS, SHARES = 1_000, 64  # so many of the most frequent seeds are dealt to so many tasks each
 
 
 def _sliding(values: np.ndarray, size: int, best: np.ufunc) -> np.ndarray:
@@ -131,9 +132,13 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, seed_words: i
     another place. A repeated row is another copy; rows with NULL take no part.
     """
     suffixes = sparse_suffixes(docs, min_words, seed_words)
-    seeds = (suffixes.groupBy("seed").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("head"))
-             .where("n > 1").select("seed", "head"))
-    found = suffixes.join(seeds, "seed").select(
+    seeds = keep(suffixes.groupBy("seed").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("head"))
+                 .where("n > 1"))
+    hot = F.broadcast(seeds.orderBy(F.desc("n"), "seed").limit(HOT_SEEDS).select("seed", F.lit(True).alias("hot")))
+    heads = seeds.join(hot, "seed", "left").select("seed", "head", F.explode(
+        F.sequence(F.lit(0), F.when(F.col("hot"), SHARES - 1).otherwise(0))).alias("share"))
+    share = F.when(F.col("hot"), F.pmod(F.hash("doc_id", "at"), F.lit(SHARES))).otherwise(0)
+    found = suffixes.join(hot, "seed", "left").withColumn("share", share).join(heads, ["seed", "share"]).select(
         "doc_id", "at", "seed", (F.struct("doc_id", "at") == F.col("head")).alias("first"))
     order = ["seed", "side", "context", "doc_id", "at"]
     schema = "doc_id long, at int, side int, first boolean, shared int, seed long, context string"
