@@ -61,10 +61,10 @@ def test_rows_frame_matches_window(events, chunk):
     _same(got, want)
 
 
-@pytest.mark.parametrize("splits", [1, 3, 7])
-def test_trailing_time_sums_match_range_window(events, splits):
+@pytest.mark.parametrize("chunk", ["1 hour", "7 hours", "1 day", "2 days"])
+def test_trailing_time_sums_match_range_window(events, chunk):
     got = ordered.trailing_time_sums(events, keys=["k"], time_col="ts", width="1 day", values=["v"],
-                                     rows_out="n", splits=splits)
+                                     rows_out="n", chunk=chunk)
     frame = (Window.partitionBy("k").orderBy(F.unix_micros("ts"))
              .rangeBetween(-86_400_000_000, 0))
     want = events.select("*", F.count(F.lit(1)).over(frame).alias("n"),
