@@ -17,6 +17,7 @@ from tidemark.plans import scores
 from tidemark.plans.text import count_words
 from tidemark.sources import score_feed
 from tidemark.sources.generate import generate_access_logs, generate_orders
+from tidemark.plans.scores import season_leaders
 from tidemark.sources.sample import dense_numbers, sample_with_replacement
 
 # Made-up feed lines; the names are invented and the numbers arbitrary.
@@ -193,3 +194,11 @@ def test_parquet_stream_replay_of_single_file(spark, scratch_dir):
     pq.write_table(pa.table({"y": ["other"]}), f"{scratch_dir}/d/u.parquet")
     s = stream_table(spark, f"{scratch_dir}/d", "t")
     assert s.isStreaming and s.columns == ["x"]
+
+
+def test_season_leaders_from_text_files(spark, tmp_path):
+    # Lines made up for the test: a tie, CR and CRLF line ends, and two malformed lines.
+    (tmp_path / "one.txt").write_bytes(b"S1, Ann ,7,1,2,3,4,5,10\r\nS1,Bo,7,1,2,3,4,5,9.5\rS2,Bo,7,1,2,3,4,5,-1\n")
+    (tmp_path / "two.txt").write_bytes(b"S1,Cy,7,1,2,3,4,5,10.0\nS1,Di,7,1,2,3,4,5,x\nS2,Di,99\n")
+    got = sorted(map(tuple, season_leaders(spark, str(tmp_path)).collect()))
+    assert got == [("S1", "Ann", 10.0), ("S1", "Cy", 10.0), ("S2", "Bo", -1.0)]

@@ -113,6 +113,19 @@ def score_csv_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return score_feed.rejected_lines(lines)
 
 
+def season_leaders(spark: SparkSession, path: str) -> DataFrame:
+    """Each season's top scorers, with ties, from a folder of raw text files of season records.
+
+    Malformed lines are stored in the quarantine with their file and reason.
+    """
+    lines = score_feed.read_score_text(spark, path).withColumn("emit_ms", F.lit(None).cast("long"))
+    records, _ = ingest_score_feed(spark, lines, f"{run_dir(spark, 'season_files')}/feed")
+    best = records.groupBy(F.regexp_replace("season", "^\ufeff", "").alias("season"),
+                           F.trim("player").alias("player")).agg(F.max("scores").alias("scores"))
+    top = best.groupBy("season").agg(F.max("scores").alias("scores"))
+    return best.join(top, ["season", "scores"]).select("season", "player", "scores")
+
+
 def top_players_sql(spark: SparkSession, records: DataFrame, k: int = 3,
                     view: str | None = None) -> DataFrame:
     """The k players with the most valid records, counted by SQL over a named view.
