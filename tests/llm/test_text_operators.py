@@ -67,6 +67,37 @@ def test_repeated_passages_cover_all_long_matches(spark):
     assert repeats.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_cut_words_stand_in_a_kept_copy(spark):
+    draw = random.Random(8)
+    texts = []
+    for _ in range(12):  # the first text holds only a part of what the other two share
+        shared = words(draw, 50).split(" ")
+        texts += [f"{words(draw, 20)} {' '.join(shared[10:55 - draw.randrange(15)])} {words(draw, 20)}",
+                  *(f"{words(draw, 9)} {' '.join(shared)} {words(draw, 9)}" for _ in range(2))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r.doc_id: r.text for r in repeats.drop_repeats(docs).collect()}
+    for number, text in enumerate(texts):
+        passage = " ".join(text.split(" ")[9:59])
+        assert left[number] == (text.replace(passage + " ", "") if number % 3 == 2 else text)
+
+
+def test_repeats_equal_a_plain_search(spark):
+    draw = random.Random(9)
+    parts = [words(draw, draw.randrange(10, 60)) for _ in range(12)]
+    texts = [" ".join(draw.choice(parts) for _ in range(6)).split(" ") for _ in range(25)] + [["again"] * 130]
+    places, expected = {}, set()
+    for number, text in enumerate(texts):
+        for at in range(len(text) - 49):
+            places.setdefault(tuple(text[at:at + 50]), []).append((number, at))
+    for found in places.values():
+        if len(found) > 1:
+            expected |= {(number, place == 0, at + i) for place, (number, at) in enumerate(found) for i in range(50)}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    for part in (repeats.PART, 5):
+        found = repeats.repeated_passages(docs, part=part).collect()
+        assert {(r.doc_id, r.original, r.first_word + i) for r in found for i in range(r.n_words)} == expected
+
+
 def test_whole_copies_keep_one(spark):
     text = words(random.Random(6), 120)
     docs = spark.createDataFrame([(i, text) for i in range(30)], "doc_id long, text string")
