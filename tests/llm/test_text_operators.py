@@ -116,3 +116,16 @@ def test_leaks(spark):
     assert sorted(tuple(r)[:2] for r in leaks.find_leaks(docs, benchmark).collect()) == [(0, 0), (1, 1)]
     assert leaks.find_leaks(docs, benchmark.limit(0)).count() == 0
     assert leaks.find_leaks(docs.limit(0), benchmark).count() == 0
+
+
+def test_leaks_known_by_the_end_of_an_item(spark):
+    draw = random.Random(10)
+    items = [words(draw, 24) for _ in range(10)]
+    # Of the first sixteen words most are changed, in every other item the middle eight; the end with the answer stays.
+    stay = [{1, 3, 5, 7, 9, 11, 13, *range(16, 24)}, {*range(8), *range(16, 24)}]
+    texts = [" ".join(w if i in stay[n % 2] else f"other{draw.randrange(10**5)}" for i, w in enumerate(item.split(" ")))
+             for n, item in enumerate(items)]
+    texts = [f"{words(draw, 40)} {t} {words(draw, 40)}" for t in texts] + [words(draw, 150) for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in leaks.find_leaks(docs, benchmark).collect()) == [(i, i) for i in range(10)]

@@ -143,6 +143,13 @@ def _units(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-20)
 
 
+def _fullest(size: int) -> int:
+    """How many words of a paraphrase some stretch of an item of ``size`` words holds at least."""
+    before = max(-(-size // STRETCH) - 1, 0)  # the last stretch has only the other words to itself
+    alone, most = size - before * STRETCH, int(PARAPHRASE * min(size, STRETCH))
+    return next((n for n in range(most) if n * before + min(n, alone) >= PARAPHRASE * size - 1e-9), most)
+
+
 def _search(docs: DataFrame, items: list[tuple[int, str, str | None]], space: np.ndarray) -> DataFrame:
     """Verified hits of one block of benchmark items in all documents."""
     hashes, firsts, _, _ = hashed_words(pa.array([i[1] for i in items], pa.string()), letters_only=True)
@@ -154,7 +161,7 @@ def _search(docs: DataFrame, items: list[tuple[int, str, str | None]], space: np
             masks[word] = masks.get(word, 0) | 1 << place
         known.append((masks, (1 << len(words)) - 1, answers[answer_firsts[number]:answer_firsts[number + 1]].tolist()))
         if len(words) >= MIN_ITEM_WORDS:
-            for at in range(0, max(len(words) - STRETCH // 2, 1), STRETCH):
+            for at in range(0, len(words), STRETCH):
                 at = max(min(at, len(words) - STRETCH), 0)
                 stretch = hashes[first + at:min(first + at + STRETCH, last)]
                 part = _terms(stretch)
@@ -166,7 +173,7 @@ def _search(docs: DataFrame, items: list[tuple[int, str, str | None]], space: np
     asked, owner, ids = _units(np.array(vectors or [np.zeros(space.shape[1])], np.float32)), np.array(owners or [0]), [i[0] for i in items]
     member = np.array(held or [np.zeros(TERMS, bool)])
     padded = np.vstack([space, np.zeros((1, space.shape[1]), space.dtype)])
-    need = np.array([int(PARAPHRASE * min(k[1].bit_length(), STRETCH)) for k in known])[owner]
+    need = np.array([_fullest(k[1].bit_length()) for k in known])[owner]
     mark, least = np.array(marks or [0], np.uint64), need - np.array(spare or [0])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
