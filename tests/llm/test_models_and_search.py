@@ -66,3 +66,14 @@ def test_quality_on_labelled_texts(spark, sf_dir):
     found = quality.score_quality(docs, labels.where(~unseen)).join(labels.where(unseen), "doc_id")
     assert found.agg(F.avg((F.col("keep") == F.col("good")).cast("double"))).first()[0] > 0.9
     assert {r.score for r in quality.score_quality(docs.limit(3), labels.limit(0)).collect()} == {0.5}
+
+
+def test_quality_learns_from_all_unlabelled_texts(spark):
+    # Made-up texts: forty words stand only in unlabelled ones, and only their source says which are good.
+    labelled = [(i, ("fine" if i % 2 else "awful") + f" word{i}", "book" if i % 2 else "spam", "en", 10) for i in range(60)]
+    others = [(100 + i, f"rare{i % 40}", "book" if i % 2 else "spam", "en", 10) for i in range(400)]
+    asked = [(1000 + i, f"rare{i}", None, None, None) for i in range(40)]
+    docs = spark.createDataFrame(labelled + others + asked, "doc_id long, text string, source string, lang string, n_chars long")
+    labels = spark.createDataFrame([(i, i % 2 == 1) for i in range(60)], "doc_id long, good boolean")
+    found = {r.doc_id: r.text_score for r in quality.score_quality(docs, labels, fit_rows=60).collect()}
+    assert [found[1000 + i] > 0.5 for i in range(40)] == [i % 2 == 1 for i in range(40)]

@@ -1,24 +1,26 @@
 """Document quality by co-training a text view and a metadata view.
 
 One classifier sees only a document's text, the other only what is known about it (source,
-language, length). Over some rounds each labels the unlabelled documents it is surest of for
-the other. Both are then calibrated on labelled documents kept aside and combined.
+language, length). Over some rounds each labels all unlabelled documents it is sure of for the
+other, which learns from sums over them. Both are then calibrated on labelled documents kept aside and combined.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.leaks import _in_pieces, _summed
 from tidemark.llm.texts import blocks, hashed_words
 from tidemark.sources.tables import read_table
 
 TEXT_SIZE, PAGE_SIZE = 4096, 256
-FIT_ROWS = 4000  # labelled documents to fit on, and as many unlabelled ones to exchange
+FIT_ROWS = 4000  # labelled documents to fit on
+SENT_LABELS = 4_000_000  # ids of up to so many labels go to every executor, which saves moving the texts each round
 ROUNDS = 4
 SURE = 0.95
 
@@ -52,15 +54,26 @@ def page_view(source: list, lang: list, n_chars: list) -> np.ndarray:
     return out
 
 
-def fit_logistic(rows: np.ndarray, truth: np.ndarray, even: bool = True, ridge: float = 1e-4, steps: int = 150) -> np.ndarray:
-    """Weights and, last, the bias of a logistic regression; with ``even`` both classes weigh the same."""
+def fit_logistic(rows: np.ndarray, truth: np.ndarray, even: bool = True, ridge: float = 1e-4, steps: int = 150,
+                 others: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+    """Weights and, last, the bias of a logistic regression; with ``even`` both classes weigh the same.
+
+    ``others`` are weights and, per class, the sums of ``pool_sums`` at these weights over further
+    rows. Together those weigh at most as much as ``rows``.
+    """
     rows = np.hstack([rows, np.ones((len(rows), 1), rows.dtype)]).astype(np.float32)
     weights, slope, spread = np.zeros(rows.shape[1], np.float32), np.float32(0), np.float32(0)
-    share = np.where(truth, 0.5 / max(truth.sum(), 1), 0.5 / max((~truth).sum(), 1)) if even else np.full(len(truth), 1 / len(truth))
+    sizes, pull, bend, base = np.array([(~truth).sum(), truth.sum()], float), np.float32(0), np.float32(0), np.float32(0)
+    if others and others[1][:, 0].sum():
+        base, sums = others
+        sums = sums * min(1, len(rows) / sums[:, 0].sum())
+        sizes += sums[:, 0]
+        pull, bend = ((sums[:, 1:] * (0.5 / np.maximum(sizes, 1))[:, None]).sum(0).reshape(2, -1)).astype(np.float32)
+    share = np.where(truth, *(0.5 / np.maximum(sizes, 1))[::-1]) if even else np.full(len(truth), 1 / len(truth))
     share = share.astype(np.float32)
     for step in range(1, steps + 1):
         error = (1 / (1 + np.exp(-(rows @ weights))) - truth) * share
-        gradient = rows.T @ error + ridge * weights
+        gradient = rows.T @ error + ridge * weights + pull + bend * (weights - base)
         slope, spread = 0.9 * slope + 0.1 * gradient, 0.99 * spread + 0.01 * gradient**2
         weights -= 0.2 * (slope / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-9)
     return weights
@@ -70,16 +83,29 @@ def logits(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return rows @ weights[:-1] + weights[-1]
 
 
-def co_train(views: list[np.ndarray], truth: np.ndarray, pool: list[np.ndarray], rounds: int = ROUNDS) -> list[np.ndarray]:
-    """Weights of each view after exchanging confident labels of the pool."""
-    own = [(view, truth) for view in views]
+def pool_sums(views: list[np.ndarray], weights: list[np.ndarray]) -> list[np.ndarray]:
+    """What each view learns from the rows that the other is sure of, as sums that add up.
+
+    Per view one row for poor and one for good: the number of rows, the gradient of their
+    logistic loss at ``weights`` and a bound of its curvature along each weight.
+    """
+    chances, found = [1 / (1 + np.exp(-logits(v, w))) for v, w in zip(views, weights)], []
+    for view, own, other in zip(views, chances, chances[::-1]):
+        sums = []
+        for good, sure in ((0, other < 1 - SURE), (1, other > SURE)):
+            rows = np.hstack([view[sure], np.ones((sure.sum(), 1), view.dtype)])
+            sums.append(np.concatenate([[len(rows)], (own[sure] - good) @ rows, rows.sum(1) @ rows / 4]))
+        found.append(np.array(sums, float))
+    return found
+
+
+def co_train(views: list[np.ndarray], truth: np.ndarray, pool: Callable[[list[np.ndarray]], list[np.ndarray]],
+             rounds: int = ROUNDS) -> list[np.ndarray]:
+    """Weights of each view after exchanging confident labels; ``pool`` gives the ``pool_sums`` at some weights."""
+    weights = [fit_logistic(rows, truth) for rows in views]
     for _ in range(rounds):
-        weights = [fit_logistic(rows, labels) for rows, labels in own]
-        chances = [1 / (1 + np.exp(-logits(rows, w))) for rows, w in zip(pool, weights)]
-        for view, other in ((0, 1), (1, 0)):
-            sure = (chances[other] > SURE) | (chances[other] < 1 - SURE)
-            own[view] = (np.vstack([views[view], pool[view][sure]]), np.concatenate([truth, chances[other][sure] > 0.5]))
-    return [fit_logistic(rows, labels) for rows, labels in own]
+        weights = [fit_logistic(rows, truth, others=(w, sums)) for rows, w, sums in zip(views, weights, pool(weights))]
+    return weights
 
 
 def _views(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -90,18 +116,16 @@ def score_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS)
     """Score every document: ``doc_id``, ``text_score``, ``page_score``, ``score`` and ``keep``.
 
     ``labels`` has ``doc_id``, ``good`` (boolean); rows with NULL are left out. The models are
-    fitted on about ``fit_rows`` labelled and as many unlabelled documents, chosen by the hash
-    of their id; every third labelled one only serves to calibrate. Scores are
+    fitted on about ``fit_rows`` labelled documents, chosen by the hash of their id, and on all
+    unlabelled ones; every third labelled one only serves to calibrate. Scores are
     probabilities of being good, and ``keep`` is a score of 0.5 or more. Without labels of both
     kinds every score is 0.5. NULL columns count as a value of their own.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("source").cast("string"),
                        F.col("lang").cast("string"), F.col("n_chars").cast("long"))
     labels = labels.select(F.col("doc_id").cast("long"), F.col("good").cast("boolean")).dropna()
-    known, total = labels.count(), rows.count()
-
-    def drawn(of: int) -> F.Column:
-        return F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1, fit_rows / max(of, 1)))
+    known = labels.count()
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1, fit_rows / max(known, 1)))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
@@ -109,9 +133,22 @@ def score_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS)
             yield pa.record_batch([batch.column(0), *packed, batch.column(5)], ["doc_id", "text_view", "page_view", "good"])
 
     schema = "doc_id long, text_view binary, page_view binary, good boolean"
-    picked = rows.join(labels.where(drawn(known)), "doc_id").mapInArrow(features, schema).toArrow().sort_by("doc_id")
-    others = (rows.where(drawn(total)).join(labels, "doc_id", "left_anti").withColumn("good", F.lit(None).cast("boolean"))
-              .mapInArrow(features, schema).toArrow().sort_by("doc_id"))
+    picked = rows.join(labels.where(drawn), "doc_id").mapInArrow(features, schema).toArrow().sort_by("doc_id")
+    ids = labels.select("doc_id")
+    others = rows.join(F.broadcast(ids) if known <= SENT_LABELS else ids, "doc_id", "left_anti")
+
+    def pool(weights: list[np.ndarray]) -> list[np.ndarray]:
+        sizes = [2 * (1 + 2 * len(w)) for w in weights]
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(-(-sum(sizes) // 64) * 64)
+            for batch in blocks(batches, "text"):
+                sums[:sum(sizes)] += np.concatenate([s.ravel() for s in pool_sums(_views(batch), weights)])
+            yield _in_pieces(sums)
+
+        sums = _summed(others.mapInArrow(add, "piece long, values array<double>"))
+        sums = sums if sums.size else np.zeros(sum(sizes))
+        return [part.reshape(2, -1) for part in np.split(sums[:sum(sizes)], sizes[:1])]
 
     def views(table: pa.Table) -> list[np.ndarray]:
         return [np.array([np.frombuffer(x, np.float16) for x in table[c].to_pylist()], np.float32).reshape(len(table), -1)
@@ -123,7 +160,6 @@ def score_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS)
         if not 0 < truth[aside].sum() < aside.sum() or not 0 < truth[~aside].sum() < (~aside).sum():
             aside = np.ones(len(truth), bool)
         fit = ~aside if not aside.all() else aside
-        pool = views(others) if len(others) else [v[:0] for v in seen]
         weights = co_train([v[fit] for v in seen], truth[fit], pool)
         both = [logits(v[aside], w)[:, None] for v, w in zip(seen, weights)]
         mix = [fit_logistic(m, truth[aside], even=False) for m in (*both, np.hstack(both))]
