@@ -1,9 +1,9 @@
 """Near-duplicate groups of documents by the Jaccard similarity of their word shingles.
 
 Each document's set of shingles is summed up by many minima under universal hashes. Bands of
-minima deal the sets into buckets; the members of a bucket are compared with a few hubs of it,
-first by their signatures, then by their full sets. Linked members need no further comparison,
-so a large group of near copies costs one comparison a member and bucket, not one a pair.
+minima deal the sets into buckets, whose members are compared first by their signatures, then
+by their full sets. Each is compared with one hub of its bucket; linked members need no further
+comparison, so most of a large group of near copies costs one comparison a member, not one a pair.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ MIN_PERCENT = 80
 BANDS, BAND_ROWS = 32, 5  # three of a million pairs at 80 percent meet in no bucket
 #: Share of equal minima from which full sets are compared: 4.7 standard deviations below 0.8.
 MIN_AGREEING = 0.65
+UNIT_SHINGLES = 1_000_000  # of sets that a task compares at once
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -57,12 +58,10 @@ def minima(sets: list[np.ndarray], count: int = BANDS * BAND_ROWS) -> np.ndarray
 
 
 def _buckets(signatures: np.ndarray) -> np.ndarray:
-    """One 64-bit bucket number for every band of every signature."""
-    parts = signatures.reshape(len(signatures), BANDS, BAND_ROWS).astype(np.uint64)
-    out = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64) * _MIX, parts.shape[:2]).copy()
+    """The bucket of every signature in every band: the band's number and its minima, a byte each."""
+    out = np.broadcast_to(np.arange(BANDS), (len(signatures), BANDS)).astype(np.int64)
     for i in range(BAND_ROWS):
-        out = (out ^ parts[:, :, i]) * _MIX
-        out ^= out >> np.uint64(29)
+        out = out << 8 | signatures[:, i::BAND_ROWS]
     return out
 
 
@@ -82,8 +81,8 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
                 values, starts = np.concatenate(filled), np.cumsum([0, *map(len, filled[:-1])])
                 keys[0, full] = np.add.reduceat(values, starts)
                 keys[1, full] = np.add.reduceat((values ^ (values >> np.uint64(31))) * _MIX, starts)
-                found = minima(filled)
-                for i, signature, row in zip(full, found.astype(np.uint8), _buckets(found).view(np.int64)):
+                found = minima(filled).astype(np.uint8)
+                for i, signature, row in zip(full, found, _buckets(found)):
                     signatures[i], numbers[i] = signature.tobytes(), row
             yield pa.record_batch([batch.column(0), pa.array(sizes), *(pa.array(k.view(np.int64)) for k in keys),
                                    pa.array(signatures, pa.binary()), pa.array(numbers, pa.list_(pa.int64()))], names)
@@ -117,33 +116,80 @@ def _both(pairs: DataFrame, facts: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
-def similar_links(members: DataFrame, signatures: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Component roots (``node``, ``root``) of all sets that are alike enough.
+def _similar(common: F.Column | np.ndarray, one: F.Column | int, two: F.Column | np.ndarray, min_percent: int) -> F.Column | np.ndarray:
+    """Whether sets of these sizes with ``common`` shingles in common are alike enough."""
+    return 100 * common >= min_percent * (one + two - common)
 
-    ``members`` has ``bucket`` and ``node``. Each round compares the members of a bucket with its
-    hubs, one at first and four times as many each time. Hubs then leave the bucket, and a bucket
-    whose members are all connected is done; so no pair that shares a bucket is left out.
+
+def _units(members: DataFrame) -> DataFrame:
+    """Deal the members of every bucket to units in which all pairs left to compare meet once.
+
+    ``joined`` members are connected with each other already. They and the others are cut into
+    parts of about UNIT_SHINGLES; a unit has one part of others and one part of either kind.
+    """
+    sizes = members.groupBy("bucket").agg(*(F.ceil(F.coalesce(F.sum(F.when(F.col("joined") == side, F.size("shingles"))), F.lit(0))
+                                                   / UNIT_SHINGLES).alias(name) for side, name in ((False, "n_others"), (True, "n_joined"))))
+    draw = F.xxhash64("node", "bucket")
+    own = F.when(F.col("joined"), F.col("n_others") + F.pmod(draw, F.col("n_joined"))).otherwise(F.pmod(draw, F.col("n_others")))
+    partners = F.when(F.col("joined"), F.col("n_others")).otherwise(F.col("n_others") + F.col("n_joined"))
+    return (members.join(sizes, "bucket").withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), partners - 1)))
+            .select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "root", "signature", "shingles"))
+
+
+def _connect(unit: pa.Table, min_percent: int) -> pa.Table:
+    """Links between differently rooted members of a unit, as few as connect what is alike enough.
+
+    A pair that meets in several bands is compared in the first of them only.
+    """
+    nodes, own = unit["node"].to_numpy(), unit["own"].to_numpy()
+    roots = np.unique(unit["root"].to_numpy(), return_inverse=True)[1]
+    signatures = np.frombuffer(b"".join(unit["signature"].to_pylist()), np.uint8).reshape(len(nodes), -1)
+    lists = unit["shingles"].combine_chunks()
+    sizes = np.diff(lists.offsets.to_numpy())
+    numbers = np.unique(lists.flatten().to_numpy(), return_inverse=True)[1]
+    sets = np.split(numbers, np.cumsum(sizes)[:-1])
+    band, known, links = unit["bucket"][0].as_py() >> 8 * BAND_ROWS, np.zeros(len(numbers) + 1, bool), []
+    pool = np.flatnonzero(own == unit["j"][0].as_py())
+    for asked in np.flatnonzero(own == unit["i"][0].as_py()):
+        others = pool[roots[pool] != roots[asked]]
+        equal = signatures[others] == signatures[asked]
+        first_band = equal.reshape(len(others), BANDS, BAND_ROWS).all(2).argmax(1)
+        others = others[(equal.mean(1) >= MIN_AGREEING) & (first_band == band)]
+        if not others.size:
+            continue
+        known[sets[asked]] = True
+        found = known[np.concatenate([sets[i] for i in others])]
+        known[sets[asked]] = False
+        common = np.add.reduceat(found, np.cumsum([0, *sizes[others[:-1]]]), dtype=np.int64)
+        others = others[_similar(common, sizes[asked], sizes[others], min_percent)]
+        joined, places = np.unique(roots[others], return_index=True)
+        links += [(nodes[asked], nodes[i]) for i in others[places]]
+        roots[np.isin(roots, joined)] = roots[asked]
+    ends = np.array(links, np.int64).reshape(-1, 2)
+    return pa.table([ends[:, 0], ends[:, 1]], ["a", "b"])
+
+
+def similar_roots(members: DataFrame, signatures: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Component roots (``node``, ``root``) of all sets that share a bucket and are alike enough.
+
+    ``members`` has ``bucket`` and ``node``. First each member is compared with the smallest node
+    of its buckets, which connects most of a group of near copies. Where a bucket still has
+    several components, their members are compared with each other, in units of bounded size.
     """
-    links, hubs_per_bucket = None, 1
-    members = members.withColumn("root", F.col("node"))
-    while True:
-        slot = F.pmod(F.xxhash64("node", F.lit(hubs_per_bucket)), F.lit(hubs_per_bucket))
-        hubs = members.groupBy("bucket", slot.alias("slot")).agg(F.min(F.struct("node", "root")).alias("hub"))
-        hubs = hubs.select("bucket", F.col("hub.node").alias("hub"), F.col("hub.root").alias("hub_root"))
-        pairs = (members.join(hubs, "bucket").where("root <> hub_root")
-                 .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
-        close = _both(_agreeing(_both(pairs, signatures, "signature")), sets, "shingles")
-        common = F.size(F.array_intersect("of_a", "of_b"))
-        found = keep(close.where(100 * common >= min_percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
-        if links is None or not found.isEmpty():
-            links = found if links is None else links.union(found)
-            roots = keep(connected_components(links))
-        rest = (members.drop("root").join(hubs.select("bucket", F.col("hub").alias("node")), ["bucket", "node"], "left_anti")
-                .join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root")))
-        members = keep(_open(rest, "root"))
-        if members.isEmpty():
-            return roots
-        hubs_per_bucket *= 4
+    hubs = members.groupBy("bucket").agg(F.min("node").alias("hub"))
+    pairs = members.join(hubs, "bucket").where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+    close = _both(_agreeing(_both(pairs, signatures, "signature")), sets, "shingles")
+    close = close.where(_similar(F.size(F.array_intersect("of_a", "of_b")), F.size("of_a"), F.size("of_b"), min_percent))
+    links = keep(close.select("a", "b"))
+    roots = keep(connected_components(links))
+    rooted = members.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
+    # The hub is the smallest node, but its root may be smaller; most members share that root.
+    main = rooted.groupBy("bucket").agg(F.min_by("root", "node").alias("main"))
+    rest = _open(rooted, "root").join(main, "bucket").withColumn("joined", F.col("root") == F.col("main")).drop("main")
+    units = _units(keep(rest.join(signatures, "node").join(sets, "node")))
+    more = units.groupBy("bucket", "i", "j").applyInArrow(lambda unit: _connect(unit, min_percent), "a long, b long")
+    return connected_components(links.union(keep(more)))
 
 
 def _open(members: DataFrame, column: str) -> DataFrame:
@@ -169,7 +215,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, min_percent:
     buckets = heads.select(F.explode("buckets").alias("bucket"), F.col("doc_id").alias("node"))
     members = keep(_open(buckets, "node"))
     texts = docs.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    roots = similar_links(members, heads.select(F.col("doc_id").alias("node"), "signature"),
+    roots = similar_roots(members, heads.select(F.col("doc_id").alias("node"), "signature"),
                           keep(_full_sets(texts, shingle)), min_percent)
     labels = groups.join(roots, F.col("first_doc") == F.col("node"), "left").select(
         *keys, F.coalesce("root", "first_doc").alias("component_id"))
