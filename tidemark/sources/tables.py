@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidemark.functions.durations import to_micros
+from tidemark.functions.windows import floor_to, micros
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -15,6 +21,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     """Whether a path on any file system that Spark reads is a file and not a folder."""
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -39,3 +50,31 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
         folder, _, name = path.rpartition("/")
         return reader.option("pathGlobFilter", name).load(folder)
     return reader.load(path)
+
+
+def write_by_time(rows: DataFrame, folder: str, time_col: str, piece: str) -> Iterator[int]:
+    """Write ``rows`` under ``folder`` piece by piece in time order, yielding each piece's start
+    (in microseconds) once it is written.
+
+    Pieces start at multiples of ``piece`` since the epoch and hold at least one row; a piece's
+    time range reaches the scan as a filter. Pieces that an earlier run finished are not written
+    again.
+    """
+    start = floor_to(micros(time_col), to_micros(piece))
+    for (first,) in sorted(rows.where(F.col(time_col).isNotNull()).select(start).distinct().collect()):
+        inside = (F.col(time_col) >= F.timestamp_micros(F.lit(first))) & (
+            F.col(time_col) < F.timestamp_micros(F.lit(first + to_micros(piece))))
+        if not _exists(rows.sparkSession, f"{folder}/{first}/_SUCCESS"):
+            rows.where(inside).write.mode("append").parquet(f"{folder}/{first}")
+        yield first
+
+
+def watch_pieces(rows: DataFrame, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the pieces that ``write_by_time`` writes of ``rows`` under ``folder``."""
+    spark = rows.sparkSession
+    if not _exists(spark, f"{folder}/none/_SUCCESS"):  # so that the folder exists
+        rows.limit(0).write.mode("append").parquet(f"{folder}/none")
+    reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    return reader.parquet(folder)
