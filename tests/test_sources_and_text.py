@@ -22,21 +22,21 @@ from tidemark.sources.sample import dense_numbers, sample_with_replacement
 
 # Made-up feed lines; the names are invented and the numbers arbitrary.
 LINES = [
-    (1, "17-18,甲-乙,82,82,35.4,5.1,1.2,0.4,30.4", None),
-    (2, "17-18,甲-乙,82,82,35.4,5.1,1.2,0.4,30.4\r", None),
+    (1, "21-22,甲-乙,61,47,28.9,7.3,0.8,1.6,19.7", None),
+    (2, "21-22,甲-乙,61,47,28.9,7.3,0.8,1.6,19.7\r", None),
     (3, "﻿99-00,丙·丁,70,12,20,3,1,0,12", None),
     (4, "", "blank"),
     (5, " \t ", "blank"),
     (6, "season,player,playNum,firstCourt,time,assists,steals,blocks,scores", "bad_number"),
-    (7, "17-18,甲-乙,82,82,35.4,5.1,1.2,0.4", "field_count"),
-    (8, "17-18,甲-乙,82,82,35.4,5.1,1.2,0.4,30.4,extra", "field_count"),
-    (9, "17-18,甲-乙,82,N/A,35.4,5.1,1.2,0.4,30.4", "bad_number"),
-    (10, "17-18,甲-乙,82,82,1O.5,5.1,1.2,0.4,30.4", "bad_number"),
-    (11, "17-18,甲-乙,82,82, 35.4,5.1,1.2,0.4,30.4", "bad_number"),
-    (12, "17-18,甲-乙,82,٨٢,35.4,5.1,1.2,0.4,30.4", "bad_number"),
-    (13, "17-18,甲-乙,82,82,35.,5.1,1.2,0.4,30.4", "bad_number"),
-    (14, "17-18,甲-乙 ,82,-3,-35.4,5,1,0,30", None),
-    (15, "17-18,甲-乙,82,82,35.4,5.1,1.2,0.4,30.4\r\r", "bad_number"),
+    (7, "21-22,甲-乙,61,47,28.9,7.3,0.8,1.6", "field_count"),
+    (8, "21-22,甲-乙,61,47,28.9,7.3,0.8,1.6,19.7,extra", "field_count"),
+    (9, "21-22,甲-乙,61,N/A,28.9,7.3,0.8,1.6,19.7", "bad_number"),
+    (10, "21-22,甲-乙,61,47,1O.5,7.3,0.8,1.6,19.7", "bad_number"),
+    (11, "21-22,甲-乙,61,47, 28.9,7.3,0.8,1.6,19.7", "bad_number"),
+    (12, "21-22,甲-乙,61,٨٢,28.9,7.3,0.8,1.6,19.7", "bad_number"),
+    (13, "21-22,甲-乙,61,47,28.,7.3,0.8,1.6,19.7", "bad_number"),
+    (14, "21-22,甲-乙 ,61,-3,-35.4,5,1,0,30", None),
+    (15, "21-22,甲-乙,61,47,28.9,7.3,0.8,1.6,19.7\r\r", "bad_number"),
 ]
 
 
@@ -54,7 +54,7 @@ def test_reject_reasons(feed):
 def test_valid_records_keep_text_as_written(feed):
     recs = {r["line_id"]: r for r in score_feed.valid_records(feed).collect()}
     assert set(recs) == {1, 2, 3, 14}
-    assert recs[2]["scores"] == 30.4
+    assert recs[2]["scores"] == 19.7
     assert recs[3]["season"] == "﻿99-00"
     assert recs[14]["player"] == "甲-乙 " and recs[14]["first_court"] == -3
 
@@ -68,7 +68,7 @@ def test_ingest_and_rejects_cover_every_line(spark, feed, scratch_dir):
 def test_feed_read_from_text_files(spark, scratch_dir):
     path = f"{scratch_dir}/feed.csv"
     with open(path, "w", encoding="utf-8", newline="") as out:
-        out.write("17-18,甲-乙,82,82,35.4,5.1,1.2,0.4,30.4\n\n17-18,甲-乙,82,x,1,1,1,1,1\n")
+        out.write("21-22,甲-乙,61,47,28.9,7.3,0.8,1.6,19.7\n\n21-22,甲-乙,61,x,1,1,1,1,1\n")
     lines = score_feed.read_score_text(spark, path)
     reasons = sorted(str(r["reason"]) for r in score_feed.with_reason(lines).collect())
     assert reasons == ["None", "bad_number", "blank"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,27 +10,43 @@ from pyspark.sql import functions as F
 
 from tidemark.session import prepare_streams
 
-def _finish(query) -> None:
+
+def _finish(query) -> list:
+    """Wait for the end of a query; returns the progress reports of its latest batches."""
     query.awaitTermination()
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming query failed: {error}")
+    return query.recentProgress
+
+
+def final_watermark(reports: list) -> tuple[int, dt.datetime] | None:
+    """Number and watermark of the last batch that had one, from a query's progress reports."""
+    found = [(r.batchId, r.eventTime["watermark"]) for r in reports if (r.eventTime or {}).get("watermark")]
+    return (found[-1][0], dt.datetime.fromisoformat(found[-1][1])) if found else None
+
+
+def dropped_late(reports: list) -> int:
+    """Late rows that a query dropped by its own count, in which rows that were added up before
+    they reached the state are one."""
+    return sum(operator.numRowsDroppedByWatermark for r in reports for operator in r.stateOperators)
 
 
 def run_to_files(frame: DataFrame, *, sink: str, checkpoint: str, mode: str = "append",
-                 fmt: str = "parquet", available_now: bool = True) -> None:
+                 fmt: str = "parquet", available_now: bool = True) -> list:
     """Write a stream to a file sink until all available input is consumed.
 
     The file sink commits each micro-batch through its own log, so with the checkpoint a
     restarted query resumes where it stopped and readers never see a batch twice. After
     the last data batch Spark runs one more batch without data, which advances the
-    watermark and emits every window the final watermark has closed.
+    watermark and emits every window the final watermark has closed. Returns the query's
+    latest progress reports.
     """
     prepare_streams(frame.sparkSession)
     writer = (frame.writeStream.format(fmt).outputMode(mode)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    _finish(writer.start(sink))
+    return _finish(writer.start(sink))
 
 
 def run_to_table(frame: DataFrame, *, table: str, checkpoint: str) -> None:
@@ -41,13 +58,14 @@ def run_to_table(frame: DataFrame, *, table: str, checkpoint: str) -> None:
 
 
 def run_for_each_batch(frame: DataFrame, handle: Callable[[DataFrame, int], None], *,
-                       checkpoint: str, mode: str = "append") -> None:
+                       checkpoint: str, mode: str = "append") -> list:
     """Hand every micro-batch to ``handle(batch, batch_id)``; ``handle`` must be idempotent
-    per batch id, since a batch is replayed after a failure."""
+    per batch id, since a batch is replayed after a failure. Returns the query's latest
+    progress reports."""
     prepare_streams(frame.sparkSession)
     query = (frame.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
              .foreachBatch(handle).trigger(availableNow=True).start())
-    _finish(query)
+    return _finish(query)
 
 
 def prepare_changelog(spark: SparkSession, sink: str, schema: str) -> None:
