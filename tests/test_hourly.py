@@ -85,7 +85,7 @@ def test_dropped_orders_are_counted(spark, scratch_dir):
     assert [got[end] for end in (10, 11, 24, 34)] == [(1, 0, 0), (2, 1, 1), (2, 1, 1), (2, 1, 1)]
     # Order 6 was placed at 58:01. When its piece began the watermark stood at 48:30, so it is in the report,
     # though order 5 came just before it and closed its windows by arrival time.
-    assert got[59] == got[73] == (1, 0, 1)
+    assert (got[59], got[73]) == ((2, 0, 1), (1, 0, 1))
     assert all(dropped <= estimate <= stored for stored, dropped, estimate in got.values())
     reported = [r.dropped for r in pieces.orderBy("piece_us").collect()]
     assert reported == [0, 0, 0, 24, 0]

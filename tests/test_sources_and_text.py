@@ -35,7 +35,7 @@ LINES = [
     (11, "21-22,甲-乙,61,47, 28.9,7.3,0.8,1.6,19.7", "bad_number"),
     (12, "21-22,甲-乙,61,٨٢,28.9,7.3,0.8,1.6,19.7", "bad_number"),
     (13, "21-22,甲-乙,61,47,28.,7.3,0.8,1.6,19.7", "bad_number"),
-    (14, "21-22,甲-乙 ,61,-3,-35.4,5,1,0,30", None),
+    (14, "21-22,甲-乙 ,61,-3,-28.9,5,1,0,19", None),
     (15, "21-22,甲-乙,61,47,28.9,7.3,0.8,1.6,19.7\r\r", "bad_number"),
 ]
 

@@ -10,9 +10,11 @@ join runs against the distinct fact keys, which are combined map-side first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.windows import floor_to
+
 
 def _pairs(facts: DataFrame, dims: DataFrame, fact_key: str, dim_key: str, how: str) -> DataFrame:
     return facts.join(dims, facts[fact_key] == dims[dim_key], how)
@@ -54,3 +56,21 @@ def not_in(facts: DataFrame, fact_key: str, values: DataFrame, value_col: str) -
         return facts
     return (facts.where(F.col(fact_key).isNotNull())
             .join(values, facts[fact_key] == values[value_col], "left_anti"))
+
+
+def band_join(left: DataFrame, right: DataFrame, left_value: Column, right_value: Column, *, below: int,
+              above: int = 0, bands_per_slice: int = 4) -> DataFrame:
+    """Pairs of rows with ``left_value - below <= right_value <= left_value + above``, both whole numbers.
+
+    No column need be equal. The number line is cut into slices a few bands wide, which serve as
+    the key of an ordinary join, so either side may be large and Spark splits crowded slices. Only
+    left rows whose band crosses the border of a slice are looked up in both. Rows with a NULL
+    value match nothing.
+    """
+    width = max((below + above) * bands_per_slice, 1)
+    first, last = floor_to(left_value - below, width), floor_to(left_value + above, width)
+    asked = left.withColumns({"__value": left_value, "__slice": F.explode(F.sequence(first, last, F.lit(width)))})
+    offered = right.withColumns({"__other": right_value, "__slice": floor_to(right_value, width)})
+    near = (F.col("__other") >= F.col("__value") - below) & (F.col("__other") <= F.col("__value") + above)
+    joined = asked.join(offered, (asked["__slice"] == offered["__slice"]) & near)
+    return joined.drop("__value", "__other", "__slice")

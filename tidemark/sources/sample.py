@@ -1,9 +1,9 @@
 """Seeded sampling with replacement, repeatable for any partitioning.
 
 Rows are numbered densely 0..V-1 in the order of a unique column, without gathering
-them in one task: rows are bucketed by ranges of that column, bucket sizes are summed
-into offsets (one small row per bucket), and a row's number is its bucket's offset plus
-its rank inside the bucket. Draw d then takes row ``hash(seed, d) mod V``, so every draw
+them in one task: sampled values split the rows into ranges of about equal size, the sizes
+are summed into offsets (one small row per range), and a row's number is its range's offset
+plus its rank inside the range. Draw d then takes row ``hash(seed, d) mod V``, so every draw
 is uniform and independent of the others, and the draws are matched to rows by an
 equi-join on the row number.
 """
@@ -13,21 +13,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import run_dir
 from tidemark.sources.generate import row_numbers
 
 
+def even_ranges(df: DataFrame, order_col: str, count: int, out: str = "range_no") -> DataFrame:
+    """Number ``count`` ranges of ``order_col`` with about as many rows each, however its values lie.
+
+    The ranges end at sampled values. The rows are written once, so that all later steps see the
+    same ranges.
+    """
+    spark = df.sparkSession
+    if count == 1:
+        return df.withColumn(out, F.lit(0))
+    folder = run_dir(spark, "ranges")
+    df.repartitionByRange(count, order_col).withColumn(out, F.spark_partition_id()).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def dense_numbers(df: DataFrame, order_col: str, out: str = "row_no",
                   rows_per_bucket: int = 1_000_000) -> tuple[DataFrame, int]:
     """Number rows 0..V-1 by the unique column ``order_col``; returns (rows, V)."""
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
-    total = int(stats["n"])
+    total = df.count()
     if total == 0:
         return df.withColumn(out, F.lit(None).cast("long")).limit(0), 0
-    buckets = max(1, -(-total // rows_per_bucket))
-    width = max(1, -(-(int(stats["hi"]) - int(stats["lo"]) + 1) // buckets))
-    bucket = ((F.col(order_col) - F.lit(int(stats["lo"]))) / F.lit(width)).cast("long")
-    keyed = df.withColumn("__bucket", bucket)
+    keyed = even_ranges(df, order_col, -(-total // rows_per_bucket), "__bucket")
     sizes = keyed.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__size"))
     offsets = sizes.select("__bucket", (F.sum("__size").over(
         Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("__offset"))
