@@ -4,6 +4,7 @@ keeps nothing."""
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,10 @@ from pyspark.sql import functions as F
 from tidemark.operators.sinks import declare_table, discard_counting, insert_by_position
 from tidemark.plans.common import tables
 from tidemark.plans.orders import product_units_last_day
+from tidemark.plans.streams import CLIENT_ERROR_COLUMNS, errors_table
 from tidemark.session import run_dir
-from tidemark.sources.generate import generate_access_logs, generate_orders
+from tidemark.sources.generate import access_log_feed, generate_access_logs, generate_orders
+from tidemark.streaming.runner import run_to_table
 
 ORDER_TABLE_COLUMNS = ("order_uid BIGINT, product_id BIGINT, price DECIMAL(32,2), "
                        "order_time TIMESTAMP")
@@ -83,3 +86,32 @@ def hop_discard_count(spark: SparkSession, base_dir: str) -> DataFrame:
     (orders,) = tables(spark, base_dir, "order_events")
     produced = discard_counting(product_units_last_day(orders), "rows_out")
     return spark.createDataFrame([(produced,)], "rows_out bigint")
+
+
+FEED_BATCH_ROWS = 5_000_000
+
+
+def insert_generated_errors(spark: SparkSession, folder: str, *, rows: int, seed: int, start_us: int,
+                            rows_per_batch: int, paths: list[str] | None = None) -> DataFrame:
+    """Follow an endless generated log until ``rows`` rows have arisen, and keep its client errors.
+
+    The errors are appended to the table ``client_errors`` in ``folder``, whose checkpoint lets a
+    later call go on where the last one stopped. Returns the table.
+    """
+    table = errors_table(spark, folder, f"row_no BIGINT, {CLIENT_ERROR_COLUMNS}")
+    feed = access_log_feed(spark, seed=seed, start_us=start_us, rows_per_batch=rows_per_batch, paths=paths)
+    errors = feed.where((F.col("row_no") < rows) & F.col("status_code").startswith("4"))
+    made = 0
+    while made < rows:  # each run takes one batch of a source that never ends
+        reports = run_to_table(errors, table=table, checkpoint=f"{folder}/checkpoint")
+        made = json.loads(reports[-1].json)["sources"][0]["endOffset"]["offset"]
+    return spark.table(table)
+
+
+def generated_errors_feed(spark: SparkSession, base_dir: str, folder: str | None = None, seed: int = 42,
+                          paths: list[str] | None = None) -> DataFrame:
+    """Client errors of a generated log with as many rows as the stored one, in three batches or more."""
+    (logs,) = tables(spark, base_dir, "server_logs")
+    count, start = logs.agg(F.count("*"), F.unix_micros(F.min("log_time"))).first()
+    return insert_generated_errors(spark, folder or run_dir(spark, "generated_errors"), rows=count, seed=seed,
+                                   start_us=start or 0, rows_per_batch=max(1, min(FEED_BATCH_ROWS, -(-count // 3))), paths=paths)

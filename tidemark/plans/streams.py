@@ -168,19 +168,24 @@ def copy_client_errors(spark: SparkSession, logs: DataFrame, *, table: str, chec
     return spark.table(table)
 
 
-def client_errors_insert(spark: SparkSession, base_dir: str, folder: str | None = None,
-                         files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Declare ``client_errors`` (in a schema of its own for this run) and stream into it."""
-    folder = folder or run_dir(spark, "client_errors_insert")
+def errors_table(spark: SparkSession, folder: str, columns: str = CLIENT_ERROR_COLUMNS) -> str:
+    """Declare the table ``client_errors`` with its rows in ``folder``, and return its full name."""
     # One schema per job folder, so a rerun with the same folder finds its table again.
     schema = "errors_" + hashlib.sha1(folder.encode("utf-8")).hexdigest()[:16]
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS spark_catalog.{schema} LOCATION '{folder}/warehouse'")
     table = f"spark_catalog.{schema}.client_errors"
     if not spark.catalog.tableExists(table):
         # With its place named, a new application finds the rows that earlier ones wrote.
-        declare_table(spark, table, CLIENT_ERROR_COLUMNS, using="parquet", location=f"{folder}/rows")
-    return copy_client_errors(spark, _replay(spark, base_dir, "server_logs", files_per_batch), table=table,
-                              checkpoint=f"{folder}/checkpoint")
+        declare_table(spark, table, columns, using="parquet", location=f"{folder}/rows")
+    return table
+
+
+def client_errors_insert(spark: SparkSession, base_dir: str, folder: str | None = None,
+                         files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Declare ``client_errors`` (in a schema of its own for this run) and stream into it."""
+    folder = folder or run_dir(spark, "client_errors_insert")
+    return copy_client_errors(spark, _replay(spark, base_dir, "server_logs", files_per_batch),
+                              table=errors_table(spark, folder), checkpoint=f"{folder}/checkpoint")
 
 
 def collection_stream_echo(spark: SparkSession, base_dir: str, folder: str | None = None,

@@ -70,6 +70,30 @@ DEFAULT_AGENTS = [
 ]
 
 
+def request_line(seed: int, row: Column, paths: list[str]) -> Column:
+    return F.concat_ws(" ", pick(seed, "method", row, LOG_METHODS), pick(seed, "path", row, paths),
+                       pick(seed, "protocol", row, LOG_PROTOCOLS))
+
+
+def access_log_feed(spark: SparkSession, *, seed: int, start_us: int, rows_per_batch: int,
+                    paths: list[str] | None = None) -> DataFrame:
+    """A stream of access-log rows without end, numbered 0, 1, 2 and so on.
+
+    Row i arises 100 ms times i after ``start_us`` (epoch microseconds); its ``log_time`` is 5 to
+    15 s earlier, in whole ms. A row depends only on its number, the seed and the start, not on
+    the batch that makes it.
+    """
+    rows = (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", str(rows_per_batch))
+            .option("numPartitions", str(max(spark.sparkContext.defaultParallelism, -(-rows_per_batch // ROWS_PER_TASK)))).load())
+    row = F.col("value")
+    behind = (uniform(seed, "log_time", row, 10_001) + 5000) * 1000
+    return rows.select(
+        row.alias("row_no"), F.timestamp_micros(F.lit(start_us) + row * 100_000 - behind).alias("log_time"),
+        request_line(seed, row, paths or DEFAULT_PATHS).alias("request_line"),
+        pick(seed, "status_code", row, LOG_STATUSES).alias("status_code"),
+        (uniform(seed, "size", row, 9_999_900) + 100).cast("int").alias("size"))
+
+
 def generate_access_logs(spark: SparkSession, n: int, *, seed: int, latest_us: int,
                          paths: list[str] | None = None, agents: list[str] | None = None,
                          partitions: int | None = None) -> DataFrame:
@@ -87,8 +111,7 @@ def generate_access_logs(spark: SparkSession, n: int, *, seed: int, latest_us: i
                          (uniform(seed, "ip0", row, len(PUBLIC_FIRST_OCTETS)) + 1).cast("int"))
     ip = F.concat_ws(".", first.cast("string"),
                      *[uniform(seed, f"ip{i}", row, 256).cast("string") for i in (1, 2, 3)])
-    request = F.concat_ws(" ", pick(seed, "method", row, LOG_METHODS), pick(seed, "path", row, paths),
-                          pick(seed, "protocol", row, LOG_PROTOCOLS))
+    request = request_line(seed, row, paths)
     return ids.select(
         ip.alias("client_ip"),
         F.lit("-").alias("client_identity"),

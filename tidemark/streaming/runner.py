@@ -49,12 +49,13 @@ def run_to_files(frame: DataFrame, *, sink: str, checkpoint: str, mode: str = "a
     return _finish(writer.start(sink))
 
 
-def run_to_table(frame: DataFrame, *, table: str, checkpoint: str) -> None:
-    """Append a stream to an existing catalog table until the input is consumed."""
+def run_to_table(frame: DataFrame, *, table: str, checkpoint: str) -> list:
+    """Append a stream to an existing catalog table until the input is consumed. Returns the
+    query's latest progress reports."""
     prepare_streams(frame.sparkSession)
     query = (frame.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).toTable(table))
-    _finish(query)
+    return _finish(query)
 
 
 def run_for_each_batch(frame: DataFrame, handle: Callable[[DataFrame, int], None], *,
