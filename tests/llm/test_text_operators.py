@@ -33,6 +33,13 @@ def test_control_strings_come_back(text):
     assert template.read(ids, loss)[:3] == ("assistant", text, text)
 
 
+@pytest.mark.parametrize("unit", ["words and, 12 more\n\n of   them's ", "no-spaces", "é ñ 日本 語 ", "1 2 3  "])
+def test_long_texts_have_the_ids_of_the_whole(unit):
+    template = chat.ChatTemplate(chat.read_ranks())
+    text = unit * (3 * chat.STRETCH // len(unit))
+    assert template.encode(text) == template.encoding.encode_ordinary(text)
+
+
 def test_chats_are_read_back(spark):
     rows = [(1, 1, "assistant", "yes"), (1, 0, "user", "a question?"), (1, 2, None, None), (2, 0, "odd\nrole\\n", "é"), (None, 0, "user", "x")]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
@@ -118,6 +125,16 @@ def test_leaks(spark):
     assert leaks.find_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_short_items_are_found_word_for_word(spark):
+    draw = random.Random(12)
+    items = [(1, "Who wrote five words?"), (2, "who wrote FIVE words"), (3, "lonely"), (4, "?!"), (5, "seven words are quite enough for this"), (6, words(draw, 30))]
+    texts = ["So: who wrote, five words. And more", "wrote five words who", "lonely", f"{words(draw, 40)} seven words are quite enough for this",
+             "seven words are quite enough for", "this who wrote five", "words"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = leaks.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.share) for r in found) == [(0, 1, 1.0), (0, 2, 1.0), (2, 3, 1.0), (3, 5, 1.0)]
+
+
 def test_leaks_known_by_the_end_of_an_item(spark):
     draw = random.Random(10)
     items = [words(draw, 24) for _ in range(10)]

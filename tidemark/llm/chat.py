@@ -22,7 +22,10 @@ from pyspark.sql import functions as F
 START, END = "<|im_start|>", "<|im_end|>"
 #: How the vocabulary splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LONGEST = 100_000  # longer texts are encoded in stretches of so many characters
+STRETCH = 100_000  # longer texts are encoded in stretches of about so many characters
+#: A place where the vocabulary always starts a new piece: before a space that follows a
+#: character other than white space and precedes a letter.
+BREAK = re.compile(r"(?<=\S)(?= [^\W\d_])")
 
 
 def escape(text: str) -> str:
@@ -45,9 +48,13 @@ class ChatTemplate:
         self.end = self.start + 1
 
     def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
-        for at in range(0, len(text), LONGEST):
-            ids += self.encoding.encode_ordinary(text[at:at + LONGEST])
+        """Token ids of a text, the same as if it were encoded at once."""
+        ids, at = [], 0
+        while at < len(text):
+            place = BREAK.search(text, at + STRETCH)
+            end = place.start() if place else len(text)
+            ids += self.encoding.encode_ordinary(text[at:end])
+            at = end
         return ids
 
     def turn(self, role: str | None, text: str | None) -> tuple[np.ndarray, np.ndarray]:

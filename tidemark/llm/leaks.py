@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.texts import blocks, hashed_words
+from tidemark.llm.texts import blocks, hashed_words, span_hashes
 from tidemark.sources.tables import read_table
 
 TERMS = 1 << 14  # hashed words; all statistics have this size whatever the corpus
@@ -25,7 +25,7 @@ RANK = 64
 STEP, STEPS = 8, 3  # windows of 24 words begin at every eighth word
 STRETCH = 16  # an item is searched by its stretches of 16 words, each inside some window
 MIN_COSINE = 0.4
-MIN_ITEM_WORDS = 8
+MIN_ITEM_WORDS = 8  # shorter items are found word for word
 ITEM_BLOCK = 1_000
 COPY, PARAPHRASE = 0.8, 0.6  # shares of an item's words in common order
 
@@ -150,16 +150,33 @@ def _fullest(size: int) -> int:
     return next((n for n in range(most) if n * before + min(n, alone) >= PARAPHRASE * size - 1e-9), most)
 
 
+def _exact(words: np.ndarray, firsts: np.ndarray, short: dict[int, dict[int, list[int]]]) -> set[tuple[int, int]]:
+    """Texts and items of ``short`` (by number of words, then by hash) that stand in them word for word."""
+    text, found = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts)), set()
+    for size, items in short.items():
+        starts = np.arange(max(len(words) - size + 1, 0))
+        starts = starts[text[starts] == text[starts + size - 1]]
+        hashes = span_hashes(words, starts, starts + size)
+        hit = np.isin(hashes, np.array(list(items), np.uint64))
+        for at, value in np.unique(np.stack([text[starts[hit]].astype(np.uint64), hashes[hit]]), axis=1).T.tolist():
+            found |= {(at, number) for number in items[value]}
+    return found
+
+
 def _search(docs: DataFrame, items: list[tuple[int, str, str | None]], space: np.ndarray) -> DataFrame:
     """Verified hits of one block of benchmark items in all documents."""
     hashes, firsts, _, _ = hashed_words(pa.array([i[1] for i in items], pa.string()), letters_only=True)
     answers, answer_firsts, _, _ = hashed_words(pa.array([i[2] for i in items], pa.string()), letters_only=True)
     known, vectors, owners, held, marks, spare = [], [], [], [], [], []
+    short: dict[int, dict[int, list[int]]] = {}
     for number, (first, last) in enumerate(zip(firsts[:-1], firsts[1:])):
         words, masks = hashes[first:last].tolist(), {}
         for place, word in enumerate(words):
             masks[word] = masks.get(word, 0) | 1 << place
         known.append((masks, (1 << len(words)) - 1, answers[answer_firsts[number]:answer_firsts[number + 1]].tolist()))
+        if 0 < len(words) < MIN_ITEM_WORDS:
+            value = int(span_hashes(hashes, firsts[number:number + 1], firsts[number + 1:number + 2])[0])
+            short.setdefault(len(words), {}).setdefault(value, []).append(number)
         if len(words) >= MIN_ITEM_WORDS:
             for at in range(0, len(words), STRETCH):
                 at = max(min(at, len(words) - STRETCH), 0)
@@ -190,7 +207,7 @@ def _search(docs: DataFrame, items: list[tuple[int, str, str | None]], space: np
                 same = texts[ahead:] == texts[:-ahead]
                 windows[:-ahead][same] += sums[ahead:][same]
                 union[:-ahead][same] |= bits[ahead:][same]
-            units, found = _units(windows), {}
+            units, found = _units(windows), dict.fromkeys(_exact(own, first, short), 1.0)
             for low in range(0, len(units), 512):
                 near, query = np.divmod(np.flatnonzero(units[low:low + 512] @ asked.T >= MIN_COSINE), len(asked))
                 # A window with too few words of the stretch can't pass the comparison below.
@@ -224,7 +241,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``share`` is the part of the item's words found in common order: 0.8 or more is a copy;
     from 0.6 on it is a paraphrase if the answer stands next to it word for word. The answer is
     the benchmark's column ``answer`` or else the item's last four words. Items are searched in
-    blocks against all documents. Rows with NULL and items under eight words take no part.
+    blocks against all documents. Items under eight words
+    are only found word for word. Rows with NULL and items without words take no part.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
     last = F.array_join(F.slice(F.split(F.rtrim("text"), r"\s+"), F.greatest(F.lit(-4), -F.size(F.split(F.rtrim("text"), r"\s+"))), 4), " ")
