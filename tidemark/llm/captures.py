@@ -24,6 +24,7 @@ from tidemark.llm.texts import keep
 from tidemark.session import run_dir
 from tidemark.sources.tables import read_table
 
+READ_BYTES = 64_000_000  # of archived records that a task of a lookup reads at most, if all are asked for
 BLOCK_LINES = 1000
 MIN_REVISIT_BYTES = 100
 CAPTURED = "1970-01-01T00:00:00Z"  # written where the time of a capture is unknown
@@ -76,7 +77,7 @@ def write_archive(pages: DataFrame, folder: str) -> DataFrame:
 
     Of pages with equal payloads of at least 100 bytes, the one with the smallest ``page_id``
     is a response and the others revisit it. NULL html is an empty payload; rows without a
-    ``page_id`` are left out. Returns the list of index files with their first keys. A task
+    ``page_id`` are left out. Returns the list of index files with their first keys and the bytes of their records. A task
     that runs again writes new files, and only files of finished tasks are listed.
     """
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"),
@@ -108,7 +109,7 @@ def write_archive(pages: DataFrame, folder: str) -> DataFrame:
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(folder)
-        name, at, out, directory, lines = f"{base}/{uuid.uuid4().hex}.cdx.gz", 0, None, [], []
+        name, at, out, directory, lines, archived = f"{base}/{uuid.uuid4().hex}.cdx.gz", 0, None, [], [], 0
 
         def close_block() -> None:
             nonlocal at
@@ -120,6 +121,7 @@ def write_archive(pages: DataFrame, folder: str) -> DataFrame:
 
         for batch in batches:
             out = out or store.open_output_stream(name, compression=None)
+            archived += sum(batch.column(3).to_pylist())
             for line in zip(*(c.to_pylist() for c in batch.columns)):
                 lines.append(line)
                 if len(lines) == BLOCK_LINES:
@@ -130,12 +132,13 @@ def write_archive(pages: DataFrame, folder: str) -> DataFrame:
             out.close()
             with store.open_output_stream(f"{name}.dir", compression=None) as sparse:
                 sparse.write("\n".join(directory).encode())
-            yield pa.record_batch([pa.array([directory[0].split("\t")[0]]), pa.array([name])], ["first_key", "index_file"])
+            yield pa.record_batch([pa.array([directory[0].split("\t")[0]]), pa.array([name]), pa.array([archived])],
+                                  ["first_key", "index_file", "archived_bytes"])
 
     places = "key string, file string, at long, size long"
     written = keep(rows.select("page_id", "url", "html", "digest", "refers_to").mapInArrow(records, places))
     return keep(written.repartitionByRange("key").sortWithinPartitions("key")
-                .mapInArrow(blocks, "first_key string, index_file string"))
+                .mapInArrow(blocks, "first_key string, index_file string, archived_bytes long"))
 
 
 def read_captures(index: DataFrame, keys: DataFrame, folder: str) -> DataFrame:
@@ -145,6 +148,8 @@ def read_captures(index: DataFrame, keys: DataFrame, folder: str) -> DataFrame:
     the full payload), ``refers_to`` and ``payload`` (NULL for a revisit).
     """
     files = sorted(tuple(r) for r in index.collect())  # one row per task that wrote an index file
+    # Keys are short but their records are not, so the number of tasks follows the records.
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, -(-sum(f[2] for f in files) // READ_BYTES))
     names = ["page_id", "url", "record_type", "payload_bytes", "payload_digest", "refers_to", "payload"]
     kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.string()]
 
@@ -191,7 +196,7 @@ def read_captures(index: DataFrame, keys: DataFrame, folder: str) -> DataFrame:
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*made), kinds)], names)
 
     return (keys.select("key").mapInArrow(assign, "key string, part int").where("part >= 0")
-            .repartitionByRange("part", "key").sortWithinPartitions("part", "key").mapInArrow(
+            .repartitionByRange(tasks, "part", "key").sortWithinPartitions("part", "key").mapInArrow(
         fetch, "page_id long, url string, record_type string, payload_bytes long, payload_digest string, refers_to long, payload string"))
 
 
