@@ -111,16 +111,17 @@ def train(examples: DataFrame, per_language: int = TRAIN_PER_LANGUAGE) -> Langua
     """Fit a model on rows of ``text`` and ``lang``; rows with NULL in either are left out.
 
     N-gram frequencies cover all rows. The weights are fitted on about ``per_language``
-    texts of each language, chosen by the hash of the text; every fifth of them only
-    serves to fit the temperature.
+    different texts of each language, chosen by the hash of the text; every fifth of them
+    only serves to fit the temperature.
     """
     examples = examples.select(F.col("text").cast("string"), F.col("lang").cast("string")).dropna()
-    sizes = {r["lang"]: r["count"] for r in examples.groupBy("lang").count().collect()}
+    sizes = {r["lang"]: r for r in examples.groupBy("lang").agg(
+        F.count("*").alias("rows"), F.approx_count_distinct("text").alias("texts")).collect()}
     frequencies, languages = _gram_frequencies(examples.select("text")), sorted(sizes)
-    model = LanguageModel(languages, np.log((1 + sum(sizes.values())) / (1 + frequencies)) + 1)
+    model = LanguageModel(languages, np.log((1 + sum(r["rows"] for r in sizes.values())) / (1 + frequencies)) + 1)
     if not languages:
         return model
-    share = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, per_language / n))))
+    share = F.create_map(*(F.lit(x) for k, r in sizes.items() for x in (k, min(1.0, per_language / r["texts"]))))
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +132,7 @@ def train(examples: DataFrame, per_language: int = TRAIN_PER_LANGUAGE) -> Langua
                                   + [batch.column(1)], ["places", "counts", "lang"])
 
     rows = [(np.array(r[0]), np.array(r[1]), languages.index(r[2])) for r in
-            examples.where(drawn).mapInArrow(run, "places array<int>, counts array<float>, lang string").collect()]
+            examples.where(drawn).dropDuplicates().mapInArrow(run, "places array<int>, counts array<float>, lang string").collect()]
     rows.sort(key=lambda r: (r[2], len(r[0]), r[1].tobytes()))
     fit, spare = [r for i, r in enumerate(rows) if i % 5], rows[::5]
     model.weights = train_ftrl(fit or rows, len(languages))
