@@ -44,6 +44,30 @@ def test_archives_round_trip(spark, scratch_dir):
     assert captures.read_captures(index, unknown, scratch_dir).count() == 0
 
 
+def test_all_pages_through_the_query(spark, scratch_dir):
+    draw = np.random.default_rng(4)
+    bodies = ["", "short", *("<p>" + "".join(map(chr, draw.integers(97, 123, 150))) for _ in range(6))]
+    rows = [(int(i), f"http://h{i % 7}.example.org/{i}", bodies[i % 8]) for i in draw.permutation(60)] + [(100, None, None)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{scratch_dir}/pages.parquet")
+    found = captures.archived_pages(spark, scratch_dir)
+    first = {b: min(i for i, _, html in rows if html == b) for b in bodies}
+    expected = set()
+    for i, _, html in rows:
+        body = (html or "").encode()
+        revisit = len(body) >= 100 and first[html] != i
+        expected.add((i, len(body), hashlib.sha256(body).hexdigest(), "revisit" if revisit else "response", first[html] if revisit else None))
+    assert {tuple(r) for r in found.collect()} == expected
+    assert found.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
+def test_copies_leave_a_language_its_sample(spark):
+    # Made-up texts: one is repeated over and over, the others teach the words of the language.
+    rows = [("same old line", "xx")] * 3000 + [(f"zu{i} zo{i} za{i}", "xx") for i in range(30)] + [(f"the{i} of{i}", "en") for i in range(30)]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"), per_language=40)
+    docs = spark.createDataFrame([(1, "zu99 zo98 za97"), (2, "the77 of76")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in language.identify(docs, model).collect()} == {1: "xx", 2: "en"}
+
+
 def test_languages_on_held_out_texts(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     found = language.document_languages(spark, sf_dir).where("held_out").join(docs.select("doc_id", "lang"), "doc_id")

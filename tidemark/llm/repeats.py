@@ -170,7 +170,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, seed_words: i
     found = suffixes.join(hot, "seed", "left").withColumn("share", share).join(dealt, ["seed", "share"]).select(
         "doc_id", "at", "low", "high", "seed")
     order = ["seed", "context", "doc_id", "low"]
-    compared = keep(_contexts(docs, found, min_words).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+    # Ranges end at sampled keys, which pass through the driver; a few letters of the words are enough for them.
+    ranges = ["seed", F.substring("context", 1, 32), "doc_id", "low"]
+    compared = keep(_contexts(docs, found, min_words).repartitionByRange(*ranges).sortWithinPartitions(*order).mapInArrow(
         lambda batches: compare_sorted(batches, min_words, part),
         "doc_id long, original boolean, start long, end long, seed long, passage long, n long"))
     left = compared.where("passage is not null")
