@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import assert_same
 
-MODULES = ["orders", "logs", "catalog", "text", "scores", "generated", "streams", "loads", "hourly", "matches"]
+MODULES = ["orders", "logs", "catalog", "text", "scores", "generated", "streams", "loads", "hourly", "matches", "visitors"]
 ORDERED = {"latest_orders", "orders_page", "top_products", "top_client_ips", "top_scorers",
            "orders_sorted", "labeled_preview"}
 
