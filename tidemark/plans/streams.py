@@ -224,7 +224,9 @@ def log_dedup_stream(spark: SparkSession, base_dir: str, folder: str | None = No
 def redelivery_dedup_frame(orders: DataFrame, delay: str = "1 hour") -> DataFrame:
     """Drop re-delivered orders (same order number) that arrive within ``delay`` of the
     first copy, by arrival time. The state keeps an order number only until the
-    watermark passes its first arrival plus ``delay``, so it stays bounded."""
+    watermark passes its first arrival plus ``delay``, so it stays bounded. A row that is
+    read when the watermark has passed its arrival time is dropped, even a first copy;
+    rows read in order of arrival never are."""
     return orders.withWatermark("ingest_time", delay).dropDuplicatesWithinWatermark(["order_uid"])
 
 
