@@ -8,7 +8,8 @@ import pytest
 
 from tests.compare import assert_same
 
-MODULES = ["orders", "logs", "catalog", "text", "scores", "generated", "streams", "loads", "hourly", "matches", "visitors"]
+MODULES = ["orders", "logs", "catalog", "text", "scores", "generated", "streams", "loads", "hourly", "matches", "visitors",
+           "customers", "careers", "lapses"]
 ORDERED = {"latest_orders", "orders_page", "top_products", "top_client_ips", "top_scorers",
            "orders_sorted", "labeled_preview"}
 

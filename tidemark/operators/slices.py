@@ -15,19 +15,20 @@ from pyspark.sql import functions as F
 
 
 class SlicedTable:
-    """A table in ``folder`` with the given ``columns`` (as in CREATE TABLE), cut by a date column."""
+    """A table in ``folder`` with the given ``columns`` (as in CREATE TABLE), cut by the column
+    ``by``, a date unless ``kind`` names another type."""
 
-    def __init__(self, spark: SparkSession, folder: str, columns: str, by: str):
+    def __init__(self, spark: SparkSession, folder: str, columns: str, by: str, kind: str = "date"):
         self.spark, self.folder, self.by = spark, folder, by
-        self.schema = f"{columns}, {by} date"
+        self.schema, self.entries = f"{columns}, {by} {kind}", f"version long, write string, {by} {kind}"
         # An empty part, so that the index can be read before the first write.
-        self._enter(spark.createDataFrame([], f"version long, write string, {by} date"))
+        self._enter(spark.createDataFrame([], self.entries))
 
     def _enter(self, entries: DataFrame) -> None:
         entries.write.mode("append").parquet(f"{self.folder}/index")
 
     def _index(self) -> DataFrame:
-        return self.spark.read.schema(f"version long, write string, {self.by} date").parquet(f"{self.folder}/index")
+        return self.spark.read.schema(self.entries).parquet(f"{self.folder}/index")
 
     def write(self, rows: DataFrame, version: int) -> DataFrame:
         """Replace the slices that occur in ``rows``; returns the rows as written."""
@@ -44,16 +45,16 @@ class SlicedTable:
         last = self._index().agg(F.max("version")).first()[0]
         return -1 if last is None else last
 
-    def read(self, days: list | None = None, before: int | None = None, every_version: bool = False) -> DataFrame:
+    def read(self, slices: list | None = None, before: int | None = None, every_version: bool = False) -> DataFrame:
         """The newest version of each slice, or with ``every_version`` all that was ever written.
 
-        ``days`` and ``before`` (a version) leave out other slices and later versions. Only the
+        ``slices`` and ``before`` (a version) leave out other slices and later versions. Only the
         files of the chosen slices are read; the list of them, one entry a slice and version,
         passes through the driver.
         """
         entries = self._index()
-        if days is not None:
-            entries = entries.where(F.col(self.by).isin(days))
+        if slices is not None:
+            entries = entries.where(F.col(self.by).isin(slices))
         if before is not None:
             entries = entries.where(F.col("version") < before)
         if not every_version:

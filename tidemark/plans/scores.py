@@ -78,14 +78,15 @@ HOP_RESULT_SCHEMA = T.StructType([
 ])
 
 
-def ingest_score_feed(spark: SparkSession, lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+def ingest_score_feed(spark: SparkSession, lines: DataFrame, folder: str, games: bool = False) -> tuple[DataFrame, DataFrame]:
     """Parse the feed once and write it as a table with two parts: typed valid records
     and quarantined lines with their reason. Returns (records, quarantine) read back.
 
-    Both outcomes come from a single scan, written partitioned by outcome.
+    Both outcomes come from a single scan, written partitioned by outcome. With ``games`` a
+    line also needs a number of games in its third field.
     """
     line, fields = F.col("line"), F.col("_fields")
-    reason = score_feed.reject_reason(line, fields)
+    reason = score_feed.reject_reason(line, fields, games)
     valid = reason.isNull()
     names = [n for n, _ in score_feed.RECORD_FIELDS]
     typed = [F.when(valid, c).alias(n)

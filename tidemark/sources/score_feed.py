@@ -46,13 +46,16 @@ def _fields(line: Column) -> Column:
     return F.split(without_cr(line), ",", -1)
 
 
-def reject_reason(line: Column, fields: Column | None = None) -> Column:
+def reject_reason(line: Column, fields: Column | None = None, games: bool = False) -> Column:
     """NULL for a valid line, else 'blank', 'field_count' or 'bad_number'.
 
-    ``fields`` is the split line, for callers that hold it in a column already.
+    ``fields`` is the split line, for callers that hold it in a column already. With ``games``
+    the third field must be a number too, of one to four digits.
     """
     fields = _fields(line) if fields is None else fields
     numbers_ok = whole_match(F.get(fields, 3), INTEGER)
+    if games:
+        numbers_ok = numbers_ok & whole_match(F.get(fields, 2), "[0-9]{1,4}")
     for i in range(4, 9):
         numbers_ok = numbers_ok & whole_match(F.get(fields, i), DECIMAL)
     return (F.when((F.size(fields) == 1) & whole_match(F.get(fields, 0), r"[ \t]*"), F.lit("blank"))
