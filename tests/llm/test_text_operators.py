@@ -146,3 +146,11 @@ def test_leaks_known_by_the_end_of_an_item(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     assert sorted((r.doc_id, r.item_id) for r in leaks.find_leaks(docs, benchmark).collect()) == [(i, i) for i in range(10)]
+
+
+def test_sums_in_levels(spark, monkeypatch):
+    monkeypatch.setattr(leaks, "FAN", 3)
+    for tasks in (1, 2, 20):
+        parts = spark.range(tasks * 4, numPartitions=tasks).selectExpr("id % 4 AS piece", "array(double(id), 1D) AS values")
+        assert leaks._summed(parts).tolist() == [x for p in range(4) for x in (sum(range(p, tasks * 4, 4)), tasks)]
+    assert leaks._summed(parts.limit(0)).size == 0

@@ -27,6 +27,7 @@ STRETCH = 16  # an item is searched by its stretches of 16 words, each inside so
 MIN_COSINE = 0.4
 MIN_ITEM_WORDS = 8  # shorter items are found word for word
 ITEM_BLOCK = 1_000
+PIECES, FAN = 64, 64  # statistics are added up in so many pieces, of so many tasks at a time
 COPY, PARAPHRASE = 0.8, 0.6  # shares of an item's words in common order
 
 
@@ -59,20 +60,30 @@ def _stretch_sums(weights: np.ndarray, terms: np.ndarray, starts: np.ndarray, si
 
 
 def _summed(parts: DataFrame) -> np.ndarray:
-    """Add up arrays given in numbered pieces; one small array per piece leaves each task."""
+    """Add up arrays given in numbered pieces, in levels; one small array per piece reaches the driver.
+
+    A level adds up the arrays of ``FAN`` tasks at a time, so no task gets more of them the more
+    tasks there are.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
+        sums: dict[tuple[int, int], np.ndarray] = {}
         for batch in batches:
-            for piece, values in zip(batch.column(0).to_pylist(), batch.column(1)):
-                sums[piece] = sums.get(piece, 0) + values.values.to_numpy()
+            for piece, part, values in zip(*(c.to_pylist() for c in batch.columns[:2]), batch.column(2)):
+                sums[piece, part] = sums.get((piece, part), 0) + values.values.to_numpy()
         if sums:
-            yield pa.record_batch([pa.array(list(sums)), pa.array(list(sums.values()), pa.list_(pa.float64()))], ["piece", "values"])
-
-    rows = parts.repartition("piece").mapInArrow(run, "piece long, values array<double>").collect()
+            yield pa.record_batch([*map(pa.array, zip(*sums)), pa.array(list(sums.values()), pa.list_(pa.float64()))], ["piece", "part", "values"])
+
+    count = parts.rdd.getNumPartitions()
+    parts = parts.select("piece", F.spark_partition_id().alias("part"), "values")
+    while count > 1:
+        count = -(-count // FAN)
+        parts = parts.withColumn("part", F.pmod("part", F.lit(count))).repartition(max(count, PIECES), "piece", "part").mapInArrow(
+            run, "piece long, part long, values array<double>")
+    rows = parts.collect()
     return np.concatenate([np.array(r["values"]) for r in sorted(rows, key=lambda r: r["piece"])]) if rows else np.zeros(0)
 
 
-def _in_pieces(values: np.ndarray, pieces: int = 64) -> pa.RecordBatch:
+def _in_pieces(values: np.ndarray, pieces: int = PIECES) -> pa.RecordBatch:
     return pa.record_batch([pa.array(range(pieces)), pa.array(list(values.reshape(pieces, -1)), pa.list_(pa.float64()))],
                            ["piece", "values"])
 
