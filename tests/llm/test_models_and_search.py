@@ -23,6 +23,19 @@ def test_top_k_equals_brute_force(spark):
     assert neighbours.top_k(data.limit(0), data.limit(0)).count() == 0
 
 
+def test_top_k_of_clusters_equals_brute_force(spark):
+    draw = np.random.default_rng(3)
+    centres = draw.integers(-200, 200, (12, 8))
+    vectors = centres[draw.integers(0, 12, 3000)] + draw.integers(-9, 9, (3000, 8))
+    data = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<long>")
+    got = sorted(tuple(r) for r in neighbours.top_k(data, data.where("vec_id % 40 = 0"), 3).collect())
+    expected = []
+    for query in range(0, 3000, 40):
+        scores = sorted((-int(s), i) for i, s in enumerate(vectors @ vectors[query]) if i != query)
+        expected += [(query, n + 1, i, -s) for n, (s, i) in enumerate(scores[:3])]
+    assert got == expected
+
+
 def test_odd_vectors_take_no_part(spark):
     rows = [([0.5, -0.001],), ([float("nan")],), ([float("inf")],), ([None, 1.0],), (None,)]
     steps = spark.createDataFrame(rows, "v array<float>").select(neighbours.whole_steps(F.col("v")).alias("v"))

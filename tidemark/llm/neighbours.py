@@ -2,8 +2,9 @@
 
 One extra coordinate gives all vectors equal length, after which the highest inner product
 is the smallest distance. Queries are grouped by their nearest pivot; summaries of the cells
-bound how far a group's neighbours can be, and only vectors within that bound travel to the
-group. Each group is solved in blocks of bounded size with exact integers.
+bound how far each query's neighbours can be, and so how near to and far from every pivot those
+of a group lie. Only vectors within these ranges travel to the group. Each group is solved in
+blocks of bounded size with exact integers.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ from pyspark.sql import functions as F
 from tidemark.llm.texts import keep
 from tidemark.sources.tables import read_table
 
-PIVOTS = 64
+PIVOTS = 64, 512  # least and most; between them 4 times the square root of the number of vectors
+SAMPLE = 4_096  # vectors that every query is compared with first; the pivots are some of them
+TESTS = 16  # ranges that a vector must meet to travel to a group, those that exclude most
 BLOCK = 20_000  # vectors that a task compares at once
 QUERY_BLOCK = 2_000
 
@@ -51,7 +54,7 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return places[np.lexsort((ids[places], -scores[places]))][:k]
 
 
-def top_k(data: DataFrame, queries: DataFrame, k: int = 5, pivots: int = PIVOTS) -> DataFrame:
+def top_k(data: DataFrame, queries: DataFrame, k: int = 5, pivots: int | None = None) -> DataFrame:
     """The ``k`` rows of ``data`` with the highest inner product for each query.
 
     Both have ``vec_id`` and ``vector`` (array of long; a shorter vector counts as filled with
@@ -67,8 +70,9 @@ def top_k(data: DataFrame, queries: DataFrame, k: int = 5, pivots: int = PIVOTS)
     if not size[0]:
         return data.sparkSession.createDataFrame([], f"query_id long, rank int, {names[15:]}")
     reach = size[2]
-    chosen = data.orderBy(F.xxhash64("vec_id")).limit(pivots).select("vector").toArrow().column(0).combine_chunks()
-    centres = np.unique(_matrix(chosen, width), axis=0)
+    pivots = pivots or int(np.clip(4 * size[0] ** 0.5, *PIVOTS))
+    sample = _matrix(data.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("vector").toArrow().column(0).combine_chunks(), width)
+    centres = np.unique(sample[:pivots], axis=0)
 
     def cells(frame: DataFrame, query: bool) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,20 +88,43 @@ def top_k(data: DataFrame, queries: DataFrame, k: int = 5, pivots: int = PIVOTS)
     closest = (cells(data, False).select("cell", "far").withColumn("n", F.row_number().over(near))
                .where(F.col("n") <= k + 1).collect())  # k + 1 rows a pivot, as one may be the query itself
     grouped = keep(cells(queries, True))
-    groups = {r[0]: (r[1], -(-r[2] // QUERY_BLOCK)) for r in
-              grouped.groupBy("cell").agg(F.max("far"), F.count("*")).collect()}
-    between = _distances(centres, centres, reach, False)
-    bounds = {}
-    for cell, (radius, _) in groups.items():
-        known = sorted(radius + between[cell, r["cell"]] + r["far"] for r in closest)
-        bounds[cell] = (radius + known[k] if len(known) > k else np.inf) * (1 + 1e-9) + 1e-3
+    groups = {r[0]: -(-r[1] // QUERY_BLOCK) for r in grouped.groupBy("cell").count().collect()}
+    heads = np.array([r["cell"] for r in closest]), np.array([r["far"] for r in closest])
+
+    def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How near to and far from each pivot the neighbours of the queries of a cell can be."""
+        low, high = {}, {}
+        for batch in batches:
+            for first in range(0, len(batch), 500):
+                part = batch.slice(first, 500)
+                points = _matrix(part.column(1), width)
+                far, bound = _distances(points, centres, reach, True), np.full(len(points), np.inf)
+                for known in (_distances(points, sample, reach, True), far[:, heads[0]] + heads[1]):
+                    if known.shape[1] > k:  # k + 1 rows are at most so far away
+                        bound = np.minimum(bound, np.partition(known, k)[:, k])
+                bound = bound[:, None] * (1 + 1e-9) + 1e-3
+                cell = part.column(2).to_numpy()
+                for own in np.unique(cell).tolist():
+                    low[own] = np.minimum(low.get(own, np.inf), (far - bound)[cell == own].min(0))
+                    high[own] = np.maximum(high.get(own, -np.inf), (far + bound)[cell == own].max(0))
+        for own in low:
+            yield pa.record_batch([pa.array(np.full(len(centres), own, np.int32)), pa.array(np.arange(len(centres), dtype=np.int32)),
+                                   pa.array(low[own]), pa.array(high[own])], ["cell", "pivot", "low", "high"])
+
+    found = (grouped.select("vec_id", "vector", "cell").mapInArrow(ranges, "cell int, pivot int, low double, high double")
+             .groupBy("cell", "pivot").agg(F.min("low").alias("low"), F.max("high").alias("high")).toArrow().sort_by([("cell", "ascending"), ("pivot", "ascending")]))
+    limits = [found[c].to_numpy().reshape(-1, len(centres)) for c in ("low", "high")]
+    trial, tests = _distances(sample[-512:], centres, reach, False), {}
+    for cell, low, high in zip(sorted(groups), *limits):
+        chosen = np.argsort(-((trial < low) | (trial > high)).sum(0), kind="stable")[:TESTS]
+        tests[cell] = chosen, low[chosen], high[chosen]
     parts = -(-size[0] // BLOCK)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             far = _distances(_matrix(batch.column(1), width), centres, reach, False)
-            for cell, bound in bounds.items():
-                rows = batch.filter(pa.array(far[:, cell] <= bound))
+            for cell, (chosen, low, high) in tests.items():
+                rows = batch.filter(pa.array(((far[:, chosen] >= low) & (far[:, chosen] <= high)).all(1)))
                 yield pa.record_batch([*rows.columns, pa.array(np.full(len(rows), cell, np.int32))], ["vec_id", "vector", "cell"])
 
     def solve(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -114,7 +141,7 @@ def top_k(data: DataFrame, queries: DataFrame, k: int = 5, pivots: int = PIVOTS)
                 found.append((np.full(len(best), query), ids[others][best], scores[others][best]))
         return pa.table([np.concatenate(c) for c in zip(*found)], ["query_id", "vec_id", "score"])
 
-    shares = F.create_map(*(F.lit(x) for cell, (_, n) in groups.items() for x in (cell, n))) if groups else F.create_map(F.lit(0), F.lit(1))
+    shares = F.create_map(*(F.lit(x) for cell, n in groups.items() for x in (cell, n))) if groups else F.create_map(F.lit(0), F.lit(1))
     share = shares[F.col("cell")]
     sent = (data.mapInArrow(route, "vec_id long, vector array<long>, cell int")
             .withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)))
