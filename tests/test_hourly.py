@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 
 from pyspark.sql import functions as F
@@ -91,6 +92,14 @@ def test_dropped_orders_are_counted(spark, scratch_dir):
     assert reported == [0, 0, 0, 24, 0]
 
 
+def test_a_piece_takes_one_batch(spark, scratch_dir):
+    rows = [order(i, i * 24 * 60 + 30) for i in range(3)]
+    drops, _ = hourly.watermark_drops(spark, spark.createDataFrame(rows, ORDER), scratch_dir)
+    assert drops.agg(F.sum("rows_in"), F.sum("rows_dropped")).first() == (2 * 24, 0)
+    batches = [name for name in os.listdir(f"{scratch_dir}/checkpoint/commits") if name.isdigit()]
+    assert len(batches) == 3 + 1  # the last one only closes windows
+
+
 def test_nothing_arrives(spark, scratch_dir):
     empty = spark.createDataFrame([], ORDER)
     drops, pieces = hourly.watermark_drops(spark, empty, scratch_dir)
