@@ -55,6 +55,15 @@ def test_loading_again_replaces_days(spark, scratch_dir):
     assert {r.log_day.day for r in table.rejects().collect()} == {1}
 
 
+def test_more_log_rows_take_more_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(loads, "ROWS_PER_TASK", 10, raising=False)
+    table, tasks, setting = loads.AccessLogTable(spark, scratch_dir), [], "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(table.rows, "write", lambda rows, version: tasks.append(spark.conf.get(setting)))
+    table.load(spark.createDataFrame([request(1, ip=f"10.0.0.{i}") for i in range(100)], LOG))
+    assert tasks == ["10"] and spark.conf.get(setting) == before
+
+
 def order(uid, day, amount=1, price="2.50", product=7):
     at = dt.datetime(2025, 3, day, 23, 59, tzinfo=dt.timezone.utc)
     return (uid, "x", product, amount, price and Decimal(price), at, at)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.slices import SlicedTable
 from tidemark.plans.common import tables
 from tidemark.plans.logs import request_parts
-from tidemark.session import run_dir, use_utc
+from tidemark.session import run_dir, use_utc, with_settings
 from tidemark.sources.tables import watch_pieces, write_by_time
 from tidemark.streaming.runner import run_for_each_batch
 
@@ -47,6 +47,10 @@ def checked_requests(logs: DataFrame) -> DataFrame:
         *(F.when(reason.isNotNull(), F.col(c)).alias(c) for c in ("request_line", "status_code")))
 
 
+#: Log rows that a task compares with each other at most, about, to find repeated ones.
+ROWS_PER_TASK = 500_000
+
+
 class AccessLogTable:
     """The access log in ``folder``, divided by day; a load replaces the days that it holds."""
 
@@ -59,8 +63,13 @@ class AccessLogTable:
         """Load raw rows. A day arrives whole: what an earlier load had of it is replaced.
 
         Days are spread over as many files as their size needs, so a busy day is no single task.
+        The number of tasks grows with the rows, so the memory of one doesn't.
         """
-        self.rows.write(checked_requests(logs).hint("rebalance", "log_day"), self.rows.last_version() + 1)
+        spark = self.rows.spark
+        tasks = max(spark.sparkContext.defaultParallelism, -(-logs.count() // ROWS_PER_TASK))
+        shuffled = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        with with_settings(spark, {"spark.sql.shuffle.partitions": str(shuffled)}):
+            self.rows.write(checked_requests(logs.repartition(tasks)).hint("rebalance", "log_day"), self.rows.last_version() + 1)
 
     def clean(self) -> DataFrame:
         return self.rows.read().where("reason IS NULL").select(*CLEAN_LOG_COLUMNS)
