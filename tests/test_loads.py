@@ -94,6 +94,21 @@ def test_late_orders_correct_written_days(spark, scratch_dir, pieces):
     assert sales(whole.read()) == EXPECTED
 
 
+def test_known_orders_are_not_sent_to_every_task(spark, scratch_dir, pieces, monkeypatch):
+    table, plans = loads.DailySales(spark, scratch_dir), []
+    write = table.counted.write
+
+    def note(rows, version):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows, version)
+
+    monkeypatch.setattr(table.counted, "write", note)
+    for number, piece in enumerate(pieces):
+        table.merge(piece, number)
+    assert "SortMergeJoin" in plans[1] and not any("BroadcastHashJoin" in plan for plan in plans)
+    assert sales(table.read()) == EXPECTED
+
+
 def test_sales_go_on_in_another_process(spark, scratch_dir, pieces):
     folder, source = f"{scratch_dir}/job", f"{scratch_dir}/orders"
     pieces[0].write.parquet(source)

@@ -114,7 +114,8 @@ class DailySales:
     def merge(self, batch: DataFrame, number: int) -> None:
         orders = batch.withColumn("sale_day", F.to_date("order_time")).dropDuplicates(["order_uid"])
         days = [r[0] for r in orders.select("sale_day").distinct().collect()]
-        known = self.counted.read(days, before=number, every_version=True).select("order_uid")
+        # Merged in the tasks: the known orders grow with the table, so no copy of them goes through the driver.
+        known = self.counted.read(days, before=number, every_version=True).select("order_uid").hint("merge")
         fresh = self.counted.write(orders.join(known, "order_uid", "left_anti").select(
             "order_uid", "product_id", "amount", "price", "sale_day"), number)
         added = fresh.select("product_id", F.lit(1).cast("long").alias("orders"), F.col("amount").cast("long").alias("units"),
