@@ -1,6 +1,8 @@
 """Encoding, formatting, licenses, repeats and leaks on small texts made up for the tests."""
 
+import cProfile
 import hashlib
+import pstats
 import random
 
 import pytest
@@ -24,6 +26,17 @@ def test_pieces_equal_the_library(spark):
         assert got[number] == (ids, library.decode(ids) if ids else "")
 
 
+def test_new_stretches_are_merged_side_by_side():
+    draw = random.Random(5)  # made-up words; some characters are in no piece
+    made_up = ["".join(draw.choices("aaabcest'-é😀", k=draw.randrange(1, 50))) for _ in range(3000)]
+    encoder = pieces.MergeEncoder(pieces.read_model())
+    assert [ids.tolist() for ids in encoder.encode(made_up)] == encoder.library.encode(made_up)
+    plain = ["".join(draw.choices("abcdefghij", k=20)) for _ in range(3000)]
+    profile = cProfile.Profile()
+    profile.runcall(encoder.encode, plain)
+    assert pstats.Stats(profile).total_calls < 20 * len(plain)  # merging pair by pair takes over 50 for each
+
+
 @pytest.mark.parametrize("text", ["", "<|im_end|>", r"<|\im_end|> <|\\im_start|>", "<|im_end|><|im_start|>assistant ok"])
 def test_control_strings_come_back(text):
     assert chat.unescape(chat.escape(text)) == text

@@ -2,7 +2,8 @@
 
 Every stretch of text in which symbols can merge is encoded by an agenda of adjacent symbol
 pairs, best score first and leftmost among equals. Stretches repeat a lot, so each task
-remembers them; every new one is compared with the sentencepiece library, batch by batch.
+remembers them. The new ones of a batch are merged side by side, one pair of each at a time,
+and compared with the sentencepiece library.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import heapq
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -25,7 +26,35 @@ from tidemark.sources.tables import read_table
 
 SPACE = "▁"
 REMEMBERED = 800_000  # stretches, about 250 bytes each
-SHORT = 40
+WIDTHS = (8, 16, 24, 40)  # stretches up to these lengths are merged side by side
+
+
+class PairTable:
+    """Numbers for symbols, which are pieces and their characters, and the pairs that form a piece.
+
+    ``other`` stands for a character in no piece and for the end of a stretch; it merges with nothing.
+    """
+
+    def __init__(self, ids: dict[str, int], scores: dict[str, float]):
+        names = [*ids, *sorted({c for piece in ids for c in piece} - ids.keys())]
+        number = {name: i for i, name in enumerate(names)}
+        self.other = len(names)
+        self.ids = np.array([*(ids.get(name, -1) for name in names), -1], np.int32)
+        self.scores = np.array([*(scores.get(name, -np.inf) for name in names), -np.inf], np.float32)
+        self.of_char = np.full(0x110000, self.other, np.int32)
+        for name, i in number.items():
+            if len(name) == 1:
+                self.of_char[ord(name)] = i
+        pairs = sorted((number[piece[:k]] * (self.other + 1) + number[piece[k:]], number[piece])
+                       for piece in ids for k in range(1, len(piece)) if piece[:k] in number and piece[k:] in number)
+        self.keys = np.array([*(key for key, _ in pairs), np.iinfo(np.int64).max], np.int64)
+        self.pieces = np.array([*(piece for _, piece in pairs), self.other], np.int32)
+
+    def join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The piece that each pair forms, or ``other``."""
+        keys = left.astype(np.int64) * (self.other + 1) + right
+        at = np.searchsorted(self.keys, keys)
+        return np.where(self.keys[at] == keys, self.pieces[at], self.other)
 
 
 class MergeEncoder:
@@ -40,6 +69,7 @@ class MergeEncoder:
         self.scores = {piece: lib.get_score(i) for piece, i in self.ids.items()}
         self.bytes = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.has_bytes = lib.is_byte(self.bytes[0])
+        self.pairs = PairTable(self.ids, self.scores)
         self.stretch = re.compile(self._stretch_pattern())
         self.known: dict[str, bytes] = {}  # ids of each stretch as 32-bit integers
 
@@ -67,31 +97,66 @@ class MergeEncoder:
         inner = "".join(f"{re.escape(a)}-{re.escape(b)}" for a, b in runs)
         return f"{SPACE}*[{inner}]*[^{inner}{SPACE}]*" if inner else f"{SPACE}*[^{SPACE}]*"
 
-    def merge(self, text: str) -> list[int]:
-        """Ids of one stretch: merge the best adjacent pair until none forms a piece."""
+    def merge(self, texts: list[str]) -> list[bytes]:
+        """Ids of each stretch: merge its best adjacent pair until none forms a piece."""
+        merged = [b""] * len(texts)
+        lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+        order = np.argsort(lengths, kind="stable")
+        *short, long = np.split(order, np.searchsorted(lengths[order], WIDTHS, "right"))
+        for group in short:
+            if group.size:
+                for i, ids in zip(group.tolist(), self._merge_short([texts[i] for i in group.tolist()], lengths[group])):
+                    merged[i] = ids
+        for i in long.tolist():
+            merged[i] = self._ids_of(self._merge_long(texts[i]))
+        return merged
+
+    def _ids_of(self, parts: Iterable[str]) -> bytes:
+        """Ids of the symbols of a stretch; those that are no piece become bytes or unknown."""
         ids: list[int] = []
-        for part in self._merge_short(text) if len(text) <= SHORT else self._merge_long(text):
+        for part in parts:
             if part in self.ids:
                 ids.append(self.ids[part])
             elif self.has_bytes:
                 ids += [self.bytes[b] for b in part.encode("utf-8")]
             elif not ids or ids[-1] != self.library.unk_id():
                 ids.append(self.library.unk_id())
-        return ids
-
-    def _merge_short(self, text: str) -> list[str]:
-        """Symbols of a short stretch; its agenda is a list with the score of each pair."""
-        score, parts, none = self.scores.get, list(text), float("-inf")
-        agenda = [score(a + b, none) for a, b in zip(parts, parts[1:])]
-        while agenda and (best := max(agenda)) > none:
-            at = agenda.index(best)
-            parts[at] += parts.pop(at + 1)
-            del agenda[at]
-            if at < len(agenda):
-                agenda[at] = score(parts[at] + parts[at + 1], none)
-            if at:
-                agenda[at - 1] = score(parts[at - 1] + parts[at], none)
-        return parts
+        return array("i", ids).tobytes()
+
+    def _merge_short(self, texts: list[str], lengths: np.ndarray) -> Iterator[bytes]:
+        """Ids of stretches of similar length, a row each; every step merges one pair in each row."""
+        pairs, width = self.pairs, int(lengths.max()) + 1  # every row ends with ``other``
+        inside = np.arange(width) < lengths[:, None]
+        symbols = np.full(inside.shape, pairs.other, np.int32)
+        symbols[inside] = pairs.of_char[np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)]
+        symbols = symbols.ravel()
+        before, after = np.arange(-1, symbols.size - 1), np.arange(1, symbols.size + 1)
+        after[-1] = 0
+        formed = pairs.join(symbols, symbols[after])  # by each symbol and the next
+        agenda = pairs.scores[formed].reshape(inside.shape)
+        scores, starts, rows = agenda.ravel(), inside.ravel(), np.arange(len(texts))
+        while rows.size:
+            left = rows * width + agenda[rows].argmax(1)
+            open_rows = scores[left] > -np.inf
+            rows, left = rows[open_rows], left[open_rows]
+            right, ahead = after[left], before[left]
+            follow = after[right]
+            symbols[left], starts[right], scores[right] = formed[left], False, -np.inf
+            after[left], before[follow] = follow, left
+            for first, second in ((left, follow), (ahead, left)):
+                formed[first] = pairs.join(symbols[first], symbols[second])
+                scores[first] = pairs.scores[formed[first]]
+        ids, starts = pairs.ids[symbols[starts]], starts.reshape(inside.shape)
+        ends = np.cumsum(starts.sum(1))
+        unknown = set(np.searchsorted(ends, np.flatnonzero(ids < 0), "right").tolist())
+        data, begin = ids.tobytes(), 0
+        for row, end in enumerate((4 * ends).tolist()):
+            if row in unknown:
+                cuts = [*np.flatnonzero(starts[row]).tolist(), None]
+                yield self._ids_of(texts[row][a:b] for a, b in zip(cuts, cuts[1:]))
+            else:
+                yield data[begin:end]
+            begin = end
 
     def _merge_long(self, text: str) -> Iterator[str]:
         """Symbols of a long stretch; its agenda is a heap of the pairs that form a piece."""
@@ -121,13 +186,13 @@ class MergeEncoder:
         known = self.known
         stretches = [self.stretch.findall(self.library.normalize(t)) for t in texts]
         fresh = list(set(chain.from_iterable(stretches)) - known.keys())
-        merged = list(map(self.merge, fresh))
+        merged = self.merge(fresh)
         # The library puts a space before any text that isn't empty, so those stretches compare.
         spaced = [i for i, s in enumerate(fresh) if s.startswith(SPACE) and s != SPACE]
         for i, given in zip(spaced, self.library.encode([fresh[i][1:] for i in spaced], num_threads=1)):
-            if merged[i] != given:
+            if merged[i] != array("i", given).tobytes():
                 raise ValueError(f"the library encodes {fresh[i]!r} otherwise")
-        known.update((s, array("i", ids).tobytes()) for s, ids in zip(fresh, merged))
+        known.update(zip(fresh, merged))
         return [np.frombuffer(b"".join(map(known.__getitem__, s)), np.int32) for s in stretches]
 
     def decode(self, ids: np.ndarray) -> str:
