@@ -67,9 +67,10 @@ def test_a_repeated_batch_changes_nothing(spark, scratch_dir):
     assert found(clients.read()) == expected(pieces, 3)
 
 
-def test_a_request_is_kept_once_and_not_for_each_window(spark, small_dir, scratch_dir):
-    alerts.denied_client_alerts_stream(spark, small_dir, folder=scratch_dir)
-    logs = spark.read.parquet(f"{small_dir}/server_logs.parquet")
-    hours = logs.selectExpr("client_ip", "date_trunc('hour', log_time)").distinct().count()
-    kept = spark.read.parquet(f"{scratch_dir}/hours").count()
-    assert kept == hours and not os.path.exists(f"{scratch_dir}/checkpoint/state")
+def test_a_request_is_kept_once_and_not_for_each_window(spark, scratch_dir):
+    (rows,) = made_up_log(random.Random(6), pieces=1)
+    stage(spark, f"{scratch_dir}/server_logs.parquet", [rows])
+    assert found(alerts.denied_client_alerts_stream(spark, scratch_dir, folder=f"{scratch_dir}/job")) == expected([rows], 5)
+    kept = spark.read.parquet(f"{scratch_dir}/job/hours").count()
+    assert kept == len({(ip, minute // 60) for ip, minute, _ in rows})
+    assert not os.path.exists(f"{scratch_dir}/job/checkpoint/state")
