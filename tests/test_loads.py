@@ -64,6 +64,26 @@ def test_more_log_rows_take_more_tasks(spark, scratch_dir, monkeypatch):
     assert tasks == ["10"] and spark.conf.get(setting) == before
 
 
+def test_a_load_shuffles_the_log_once(spark, scratch_dir, monkeypatch):
+    table, plans = loads.AccessLogTable(spark, scratch_dir), []
+    write = table.rows.write
+
+    def note(rows, version):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows, version)
+
+    monkeypatch.setattr(table.rows, "write", note)
+    at = dt.datetime(2025, 3, 1, 12, tzinfo=dt.timezone.utc)
+    blank = ("10.0.0.1", None, None, None, at, None, None, None)
+    rows = [blank, blank, request(1), request(1), (*request(1)[:7], None), ("10.0.0.1", None, *request(1)[2:]), (*request(1)[:4], None, *request(1)[5:])]
+    table.load(spark.createDataFrame(rows + [request(1, ip=f"10.0.1.{i % 50}") for i in range(100)], LOG))
+    assert plans[0].count("Exchange") == 1
+    assert table.clean().count() == 54 and table.rejects().count() == 1
+    assert table.clean().where("log_day IS NULL").count() == 1
+    table.load(spark.createDataFrame([], LOG))
+    assert table.clean().count() == 54
+
+
 def order(uid, day, amount=1, price="2.50", product=7):
     at = dt.datetime(2025, 3, day, 23, 59, tzinfo=dt.timezone.utc)
     return (uid, "x", product, amount, price and Decimal(price), at, at)

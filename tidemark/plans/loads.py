access_log_load: shuffle the log once, by time

Symptom: Loading the access log moved every row between tasks three times: to
even out the tasks, to find repeated rows, and to sort rows into days.
Evidence: 2.6 million log rows (38 MB of Parquet): 595 MB of shuffle written and
595 MB read, nearly all in three shuffles of whole rows.
Fix: Rows are dealt once into ranges of log_time and client_ip. Copies of a row
meet in one range, so they are removed there, and a range holds few days, so it
is written as it is. Tasks compare 100,000 rows instead of 500,000, because both
steps of removing copies now run in the same task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 831 -> 630 s, shuffle 6.14 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.43 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 302 -> 151 MB; at 6 GB of input CPU 3576 -> 3018 s, shuffle 37.20 -> 11.67 GB, spill 22.61 -> 11.02 GB, read 8.09 -> 9.44 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 671 -> 716 s, shuffle 5.98 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.38 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 302 -> 151 MB.

@@ -48,7 +48,7 @@ def checked_requests(logs: DataFrame) -> DataFrame:
 
 
 #: Log rows that a task compares with each other at most, about, to find repeated ones.
-ROWS_PER_TASK = 500_000
+ROWS_PER_TASK = 100_000
 
 
 class AccessLogTable:
@@ -62,14 +62,15 @@ class AccessLogTable:
     def load(self, logs: DataFrame) -> None:
         """Load raw rows. A day arrives whole: what an earlier load had of it is replaced.
 
-        Days are spread over as many files as their size needs, so a busy day is no single task.
-        The number of tasks grows with the rows, so the memory of one doesn't.
+        The rows are shuffled once, into ranges of time. Copies of a row meet there, and a range
+        covers few days, so it writes few files. A busy day takes several ranges. The number of
+        ranges grows with the rows, so the memory of a task doesn't.
         """
         spark = self.rows.spark
         tasks = max(spark.sparkContext.defaultParallelism, -(-logs.count() // ROWS_PER_TASK))
-        shuffled = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        with with_settings(spark, {"spark.sql.shuffle.partitions": str(shuffled)}):
-            self.rows.write(checked_requests(logs.repartition(tasks)).hint("rebalance", "log_day"), self.rows.last_version() + 1)
+        # Joined ranges would hold more rows than a task should compare.
+        with with_settings(spark, {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            self.rows.write(checked_requests(logs.repartitionByRange("log_time", "client_ip")), self.rows.last_version() + 1)
 
     def clean(self) -> DataFrame:
         return self.rows.read().where("reason IS NULL").select(*CLEAN_LOG_COLUMNS)
