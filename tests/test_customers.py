@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import re
 import subprocess
 import sys
 from collections import Counter
@@ -57,6 +58,16 @@ def test_companions_equal_counted_pairs(spark):
     assert sorted(map(tuple, found.collect())) == expected and expected
 
 
+def test_more_orders_take_more_tasks_to_pair(spark, monkeypatch):
+    monkeypatch.setattr(customers, "ORDERS_PER_TASK", 10, raising=False)
+    rows = [order(uid, f"u{uid % 9}", uid % 3, uid % 7 or None) for uid in range(95)]
+    catalog = spark.createDataFrame([(p,) for p in range(1, 7)], "product_id long")
+    few, many = (customers.bought_together(spark.createDataFrame(r, ORDER), catalog) for r in (rows[:0], rows))
+    tasks = [re.findall(r"hashpartitioning\(customer#\d+, day#\d+, (\d+)\)", f._jdf.queryExecution().executedPlan().toString()) for f in (few, many)]
+    assert tasks == [[str(spark.sparkContext.defaultParallelism)], ["10"]]
+    assert few.count() == 0 and many.count() > 0
+
+
 def test_careers_take_the_last_line_of_a_season(spark, scratch_dir):
     lines = ["20-21,Ada Quill,10,1,30.5,1,1,1,5.5", "﻿20-21,Ada Quill ,12,1,30.5,1,1,1,7.5\r", "21-22,Ada Quill,8,1,30,1,1,1,20",
              "21-22,Bo Fenn,0,0,0,0,0,0,-1.5", "21-22,Bo Fenn,1x,0,0,0,0,0,3", "21-22,Bo Fenn,12345,0,0,0,0,0,3", " ", "a,b"]

@@ -83,19 +83,26 @@ def customer_rfm_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return rfm_scores(spark.read.parquet(folder))
 
 
+#: Orders whose products a task pairs at most, about. The pairs can outnumber the orders many times.
+ORDERS_PER_TASK = 50_000
+
+
 def bought_together(orders: DataFrame, products: DataFrame, min_baskets: int = 2, k: int = 5) -> DataFrame:
     """The ``k`` products that most often share a basket with each product, in ``min_baskets`` or more.
 
     A basket is what one customer orders on one UTC day. Each pair of its products is counted
     once, in one direction, and added up before it is shuffled; products in fewer than
     ``min_baskets`` baskets form no pairs. A basket holds a product once, so its size is bounded
-    by the catalog.
+    by the catalog. The number of tasks that form pairs grows with the orders, so each adds up
+    few enough to hold them in memory.
     """
+    tasks = max(orders.sparkSession.sparkContext.defaultParallelism, -(-orders.count() // ORDERS_PER_TASK))
     bought = (orders.where("user_name IS NOT NULL AND product_id IS NOT NULL")
               .select(customer_of("user_name").alias("customer"), F.to_date("order_time").alias("day"), "product_id").distinct()
               .join(products.select("product_id").distinct(), "product_id", "left_semi"))
     baskets = bought.groupBy("product_id").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
-    items = bought.join(baskets, "product_id", "left_semi").groupBy("customer", "day").agg(F.sort_array(F.collect_list("product_id")).alias("items"))
+    items = (bought.join(baskets, "product_id", "left_semi").repartition(tasks, "customer", "day")
+             .groupBy("customer", "day").agg(F.sort_array(F.collect_list("product_id")).alias("items")))
     pairs = (items.where(F.size("items") > 1).select("items", F.posexplode("items").alias("at", "low"))
              .select("low", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("high"))
              .groupBy("low", "high").agg(F.count("*").alias("together")).where(F.col("together") >= min_baskets))
