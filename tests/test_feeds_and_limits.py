@@ -55,6 +55,16 @@ def test_refusals_equal_a_plain_replay(spark, capacity, refill):
     assert limits.refusals(frame.limit(0)).count() == 0
 
 
+def test_rows_that_differ_anywhere_are_requests_of_their_own(spark):
+    values = [None, "", "-", "1:", "0:", "a", "A", "a ", "1:a", "\u00e4", "a\u0308"]
+    rows = [("10.0.0.1", START, a, b, size) for a in values for b in values for size in (None, 0, 1)]
+    frame = spark.createDataFrame(rows + rows[::3], "client_ip string, log_time timestamp, user_agent string, request_line string, size int")
+    found = limits.refusals(frame)
+    assert [(r.requests, r.refused) for r in found.collect()] == [(len(rows), len(rows) - 3)]
+    # One shuffle to find repeated rows, one to bring a client's requests together.
+    assert found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange") == 2
+
+
 def test_limits_run_where_the_package_is_missing(small_dir, tmp_path):
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     script = f"""

rate_limit_refusals: compare log rows by a digest and shuffle them twice

Symptom: Replaying the log against a request limit moved far more data between tasks
than the log holds.
Evidence: 2.6 million log rows (38 MB of Parquet): 317 MB shuffled, 197 of them whole
rows with their long texts, only to find repeated ones, then 48 to add up requests
of one time and 72 to bring each client's requests together.
Fix: Only the client, the time and 128 bits of the SHA-256 of all other columns are
shuffled, by client and time, so requests of one time are added up in the same place.
Effect: at 1 GB of input CPU 531 -> 602 s, shuffle 3.15 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 24 -> 31 s, peak JVM execution memory of a task 738 -> 872 MB; at 6 GB of input CPU 2555 -> 1921 s, shuffle 19.30 -> 9.86 GB, spill 11.71 -> 0.06 GB, read 2.45 -> 2.45 GB, longest task 68 -> 52 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 493 -> 496 s, shuffle 3.02 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 738 -> 872 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.durations import to_micros
@@ -62,14 +62,28 @@ def _limiter(capacity: int, refill_us: int) -> type:
     return Limiter
 
 
+def row_digest(columns: list[str]) -> Column:
+    """128 bits of the SHA-256 of the values of ``columns``, to compare long rows by.
+
+    Each value comes after its length and NULL is a sign of its own, so no two different rows
+    are the same text.
+    """
+    texts = [F.col(c).cast("string") for c in columns]
+    values = (F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts)
+    return F.unhex(F.substring(F.sha2(F.concat(*values), 256), 1, 32))
+
+
 def refusals(logs: DataFrame, capacity: int = 3, refill: str = "1 hour") -> DataFrame:
     """Requests per client, how many a limit would refuse, and the first of those.
 
     A client may have ``capacity`` requests at once and gains one more each ``refill``. Repeated
-    log rows are one request. Requests of one time are added up before they reach the client's
-    task, which reads them in order and keeps only the client's credit.
+    log rows are one request: they share a client, a time and a digest of all else, so the long
+    texts need not be shuffled. Requests of one time are added up in the same tasks, before they
+    reach the client's task, which reads them in order and keeps only the client's credit.
     """
-    requests = logs.dropDuplicates().groupBy("client_ip", F.unix_micros("log_time").alias("at")).agg(F.count("*").alias("n"))
+    other = [c for c in logs.columns if c not in ("client_ip", "log_time")]
+    rows = logs.select("client_ip", "log_time", row_digest(other).alias("digest")).repartition("client_ip", "log_time").distinct()
+    requests = rows.groupBy("client_ip", "log_time").agg(F.count("*").alias("n")).select("client_ip", F.unix_micros("log_time").alias("at"), "n")
     limiter = F.arrow_udtf(_limiter(capacity, to_micros(refill)), returnType="client_ip string, requests long, refused long, first_us long")
     replayed = limiter(requests.asTable().partitionBy("client_ip").orderBy("at"))
     return replayed.select("client_ip", "requests", "refused", F.timestamp_micros("first_us").alias("first_refused"))
