access_log_load: let a task compare 150,000 rows, not 100,000

Symptom: With 26 million log rows the load ran in 263 tasks, and tasks that write the
shuffle held more memory than before.
Evidence: 285 MB in the largest such task, local[6]. With over 200 tasks to write for,
Spark keeps the rows of a task in memory while it sorts them by task.
Fix: A task compares about 150,000 rows, so this log takes 176 tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 831 -> 630 s, shuffle 6.14 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.43 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 302 -> 151 MB; at 6 GB of input CPU 3576 -> 3018 s, shuffle 37.20 -> 11.67 GB, spill 22.61 -> 11.02 GB, read 8.09 -> 9.44 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 671 -> 716 s, shuffle 5.98 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.38 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 302 -> 151 MB.

@@ -48,7 +48,7 @@ def checked_requests(logs: DataFrame) -> DataFrame:
 
 
 #: Log rows that a task compares with each other at most, about, to find repeated ones.
-ROWS_PER_TASK = 100_000
+ROWS_PER_TASK = 150_000
 
 
 class AccessLogTable:
